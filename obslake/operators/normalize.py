@@ -81,7 +81,7 @@ def observation_fields(parsed: DataFrame, alias: str = "p", keep: Sequence[str]
     return parsed.select(*cols)
 
 
-def valid_observation(df: DataFrame) -> Column:
+def valid_observation() -> Column:
     """Rows silver can use: a place id and an event time within years 1-9999."""
     return F.col("place_id").isNotNull() & F.col("timestamp").isNotNull()
 
@@ -106,7 +106,7 @@ def parsed_landings(payloads: DataFrame, lineage: Sequence[str] = ("record_id",
 
 def silver_candidates(payloads: DataFrame) -> DataFrame:
     """Valid parsed landings in silver columns, with their lineage, before de-duplication."""
-    obs = parsed_landings(payloads).filter(valid_observation)
+    obs = parsed_landings(payloads).filter(valid_observation())
     return to_silver_columns(obs)
 
 

@@ -47,9 +47,9 @@ def silver_frame(payloads: DataFrame, observation: Observation | None = None) ->
         parsed = parsed.observe(
             observation,
             F.count(F.lit(1)).alias("landings"),
-            F.count_if(~valid_observation(parsed)).alias("rejected"),
+            F.count_if(~valid_observation()).alias("rejected"),
         )
-    candidates = to_silver_columns(parsed.filter(valid_observation(parsed)))
+    candidates = to_silver_columns(parsed.filter(valid_observation()))
     return dedup_observations(candidates).select(*SILVER_COLUMNS)
 
 
@@ -97,13 +97,17 @@ def _stored_silver(spark: SparkSession, tables_dir: str, root: str) -> DataFrame
     return read_silver(spark, path)
 
 
-def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store silver, then label it from the stored copy and store gold; return gold read back."""
-    root = run_folder(spark, "gold")
+def build_gold_layers(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Store silver under ``root``, label the stored copy and store gold beside it; return both read back."""
     silver = _stored_silver(spark, tables_dir, root)
     path = os.path.join(root, "gold")
     store_gold(silver, path)
-    return read_gold(spark, path)
+    return silver, read_gold(spark, path)
+
+
+def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store silver, then label it from the stored copy and store gold; return gold read back."""
+    return build_gold_layers(spark, tables_dir, run_folder(spark, "gold"))[1]
 
 
 def gold_drop_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,3 +79,12 @@ SELECT e.place_id, place_name, country, latitude, longitude, "timestamp", cloud_
        date
 FROM e JOIN f ON e.place_id = f.place_id AND e.t = f.t
 """
+
+SILVER_LINEAGE_SQL = f"""
+SELECT place_id, timezone('UTC', to_timestamp(dt)) AS "timestamp", record_id, entity_id, run_id, ingested_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY place_id, dt ORDER BY ingested_at DESC, record_id DESC) AS rn
+  FROM ({PARSED_LANDINGS_SQL})
+  WHERE place_id IS NOT NULL AND dt IS NOT NULL AND dt >= -62135596800 AND dt < 253402300800
+) WHERE rn = 1
+"""
