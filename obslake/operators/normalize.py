@@ -16,7 +16,8 @@ from obslake.functions.columns import (
     utc_date_of_epoch,
     utc_hour_of_epoch,
 )
-from obslake.weather import MEASURE_FIELDS, PAYLOAD_SCHEMA, SILVER_COLUMNS
+from obslake.functions.json import is_json_object
+from obslake.weather import CORRUPT_COLUMN, MEASURE_FIELDS, PAYLOAD_SCHEMA, SILVER_COLUMNS
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -48,13 +49,23 @@ def landing_latest(payloads: DataFrame, entity: str = "entity_id") -> DataFrame:
     return keep_latest(with_ingest_keys(payloads), [entity, "ingest_date", "ingest_hour"], latest_first())
 
 
-def parse_json(df: DataFrame, column: str = "body", schema: T.StructType = PAYLOAD_SCHEMA, alias: str = "p") -> DataFrame:
-    """Parse a JSON text column against a fixed schema in permissive mode.
+def parse_json_object(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
+    """Parse JSON text against a fixed schema: null unless the text is exactly one JSON object.
 
-    Empty or unparseable text gives a struct of nulls (or null); a value of the wrong JSON type becomes null
-    while its siblings are kept; NaN reads as NaN; fields outside the schema are ignored.
+    A value of the wrong JSON type becomes null while its siblings are kept; NaN reads as NaN; fields
+    outside the schema are ignored. Spark's permissive parse can also return fields read before a syntax
+    error (a truncated body); such rows are nulled. Both cases set the corrupt-record column, so only those
+    rare rows pay for a second, syntax-only parse that tells them apart.
     """
-    return df.withColumn(alias, F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"}))
+    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    clean = parsed.isNotNull() & parsed.getField(CORRUPT_COLUMN).isNull()
+    return F.when(clean | is_json_object(text), parsed)
+
+
+def parse_json(df: DataFrame, column: str = "body", schema: T.StructType = PAYLOAD_SCHEMA, alias: str = "p") -> DataFrame:
+    """Add ``alias``: the text column parsed as one JSON object against ``schema`` (see ``parse_json_object``)."""
+    return df.withColumn(alias, parse_json_object(F.col(column), schema))
 
 
 def observation_fields(parsed: DataFrame, alias: str = "p", keep: Sequence[str] = ()) -> DataFrame:

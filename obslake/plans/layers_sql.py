@@ -21,7 +21,7 @@ SELECT record_id, run_id, entity_id, ingested_at, ingest_date, ingest_hour, body
   CASE WHEN json_type(j, '$.rain."1h"') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.rain."1h"') AS DOUBLE) END AS rain_1h_read,
   CASE WHEN json_type(j, '$.dt') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(j, '$.dt') AS BIGINT) END AS dt
 FROM (
-  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS j
+  SELECT *, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS j
   FROM (
     SELECT *, row_number() OVER (PARTITION BY entity_id, ingest_date, ingest_hour
                                  ORDER BY ingested_at DESC, record_id DESC) AS rn

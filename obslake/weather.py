@@ -119,3 +119,25 @@ RAIN_THRESHOLD = 0.0
 # Features of the next-observation rain classifier. rain_next_hour is the label's source and must never
 # be a feature; place_id and date identify rows and are not features either.
 CLASSIFIER_FEATURES = ["temp", "pressure", "humidity", "cloud_cover", "wind_speed", "rain_1h", "hour"]
+
+
+def _as_text(schema: T.StructType) -> T.StructType:
+    """The same field tree with every leaf read as text: the raw JSON of any value, never a type error."""
+    fields = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            fields.append(T.StructField(f.name, _as_text(f.dataType)))
+        else:
+            fields.append(T.StructField(f.name, T.StringType()))
+    return T.StructType(fields)
+
+
+# The payload fields with every leaf as text, for audits of values that do not fit their type.
+PAYLOAD_TEXT_SCHEMA = _as_text(PAYLOAD_SCHEMA)
+
+# A schema that only checks syntax: a body is one JSON object when its parse is not null and the corrupt
+# record column stays null. The probe field never occurs, so no value can fail on its type.
+CORRUPT_COLUMN = "_corrupt_record"
+OBJECT_PROBE_SCHEMA = T.StructType(
+    [T.StructField("_obslake_probe", T.StringType()), T.StructField(CORRUPT_COLUMN, T.StringType())]
+)
