@@ -138,3 +138,11 @@ SELECT run_id, count(*) AS records, min(ingested_at) AS first_ingested, max(inge
        count(DISTINCT strftime(timezone('UTC', ingested_at), '%Y-%m-%d %H')) AS ingest_hours
 FROM (SELECT DISTINCT * FROM payloads) GROUP BY run_id
 """
+
+LAND_RAW_SQL = """
+SELECT *, strftime(timezone('UTC', ingested_at), '%Y-%m-%d') AS ingest_date,
+          strftime(timezone('UTC', ingested_at), '%H') AS ingest_hour
+FROM payloads
+"""
+
+COMPACT_LANDING_SQL = "SELECT DISTINCT * FROM payloads"

@@ -88,3 +88,25 @@ FROM (
   WHERE place_id IS NOT NULL AND dt IS NOT NULL AND dt >= -62135596800 AND dt < 253402300800
 ) WHERE rn = 1
 """
+
+# Silver from a tree of one bare payload file per place and ingest hour, read as JSON lines: a body that
+# spans several lines yields no usable record, and among rows of one key the latest folder, then the
+# highest file (entity) number, survives.
+TREE_SILVER_SQL = f"""
+SELECT place_id, place_name, country, latitude, longitude, "timestamp", cloud_cover, temp, pressure,
+       humidity, wind_speed, rain_1h, hour, date
+FROM (
+  SELECT place_id,
+    regexp_replace(place_name, '[/\\\\:\\t\\n\\x0B\\f\\r ]', '_', 'g') AS place_name,
+    country, latitude, longitude,
+    timezone('UTC', to_timestamp(dt)) AS "timestamp",
+    cloud_cover, temp, pressure, humidity, wind_speed,
+    coalesce(rain_1h_read, 0.0) AS rain_1h,
+    CAST(((dt % 86400) + 86400) % 86400 // 3600 AS INTEGER) AS hour,
+    CAST(timezone('UTC', to_timestamp(dt)) AS DATE) AS date,
+    row_number() OVER (PARTITION BY place_id, dt ORDER BY ingest_date DESC, ingest_hour DESC, entity_id DESC) AS rn
+  FROM ({PARSED_LANDINGS_SQL})
+  WHERE place_id IS NOT NULL AND dt IS NOT NULL AND dt >= -62135596800 AND dt < 253402300800
+    AND NOT contains(body, chr(10)) AND NOT contains(body, chr(13))
+) WHERE rn = 1
+"""
