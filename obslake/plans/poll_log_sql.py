@@ -61,3 +61,5 @@ SELECT CAST(timezone('UTC', started_at) AS DATE) AS day,
        count(DISTINCT entity_id) AS entities
 FROM fetch_attempts GROUP BY 1, 2
 """
+
+STREAM_RUN_SUMMARY_SQL = f"SELECT run_id, started_at, lookups, succeeded, failed, tries FROM ({RUN_SUMMARY_SQL})"
