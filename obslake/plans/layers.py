@@ -91,7 +91,8 @@ def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_silver(spark, path)
 
 
-def _stored_silver(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+def stored_silver(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Store silver of the tables under ``root/silver`` and return it read back."""
     path = os.path.join(root, "silver")
     store_silver(read_payloads(spark, tables_dir), path)
     return read_silver(spark, path)
@@ -99,7 +100,7 @@ def _stored_silver(spark: SparkSession, tables_dir: str, root: str) -> DataFrame
 
 def build_gold_layers(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Store silver under ``root``, label the stored copy and store gold beside it; return both read back."""
-    silver = _stored_silver(spark, tables_dir, root)
+    silver = stored_silver(spark, tables_dir, root)
     path = os.path.join(root, "gold")
     store_gold(silver, path)
     return silver, read_gold(spark, path)
@@ -110,19 +111,23 @@ def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_gold_layers(spark, tables_dir, run_folder(spark, "gold"))[1]
 
 
-def gold_drop_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold without each place's last row (the rows with no later observation to label them from)."""
-    root = run_folder(spark, "gold_known")
-    silver = _stored_silver(spark, tables_dir, root)
+def known_gold_layers(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Store silver and gold without unknown labels under ``root``; return both read back."""
+    silver = stored_silver(spark, tables_dir, root)
     path = os.path.join(root, "gold")
     store_gold(silver, path, unknown="drop")
-    return read_gold(spark, path)
+    return silver, read_gold(spark, path)
+
+
+def gold_drop_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold without each place's last row (the rows with no later observation to label them from)."""
+    return known_gold_layers(spark, tables_dir, run_folder(spark, "gold_known"))[1]
 
 
 def time_bounded_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold labelled by the rain reported 30 to 90 minutes later; rows without such a follower dropped."""
     root = run_folder(spark, "gold_bounded")
-    silver = _stored_silver(spark, tables_dir, root)
+    silver = stored_silver(spark, tables_dir, root)
     path = os.path.join(root, "gold")
     write_partitioned(label_within(silver), path, ["date"])
     return read_gold(spark, path)
