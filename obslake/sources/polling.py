@@ -36,18 +36,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass
 class Reply:
-    """What one try returned: an HTTP status and body text, or a transport error (no status)."""
+    """What one try returned: an HTTP status and body text, or, with no status, a transport error (a
+    timeout, refused connection or failed name resolution) described by ``error``."""
 
     status: int | None
     text: str | None = None
     error: str | None = None
 
 
-class TransportError(Exception):
-    """A try that got no HTTP answer (timeout, refused connection, name resolution)."""
-
-
 # A transport makes one try for a place: (place as a dict of catalog columns, try number from 1) -> Reply.
+# It reports network failures as a Reply without status, which is retried; an exception it raises fails
+# the place at once, without retries.
 Transport = Callable[[dict, int], Reply]
 
 
@@ -106,9 +105,7 @@ def poll_one(place: dict, transport: Transport, policy: RetryPolicy, rng: random
     for n in range(1, policy.max_tries + 1):
         try:
             reply = transport(place, n)
-        except TransportError as e:
-            reply = Reply(status=None, error=f"{type(e).__name__}: {e}")
-        except Exception as e:  # an unexpected error fails this place only, without retries
+        except Exception as e:
             return PollResult(False, n, None, None, redact(f"{type(e).__name__}: {e}", secrets))
         if reply.status == 200 and reply.error is None:
             try:
@@ -188,6 +185,6 @@ def http_transport(base_url: str, api_key: str, user_agent: str, timeout_s: floa
         except urllib.error.HTTPError as e:
             return Reply(status=e.code, error=f"HTTP error {e.code} {e.reason} for url '{url}'")
         except (urllib.error.URLError, TimeoutError, OSError) as e:
-            raise TransportError(str(e)) from e
+            return Reply(status=None, error=f"{type(e).__name__}: {e}")
 
     return fetch
