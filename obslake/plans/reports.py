@@ -353,3 +353,19 @@ def silver_gold_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "reconcile")
     silver, gold = build_gold_layers(spark, tables_dir, root)
     return reconcile_checked(silver, gold)
+
+
+MEASURES = ["country", "latitude", "longitude", "cloud_cover", "temp", "pressure", "humidity", "wind_speed"]
+
+
+def missing_measures_report(silver: DataFrame) -> DataFrame:
+    """Per event date: silver rows and, per measure, how many rows lack it (the field was absent, null or
+    of the wrong JSON type), to watch payload quality over time."""
+    return silver.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(m).isNull()).alias(f"{m}_missing") for m in MEASURES],
+    )
+
+
+def missing_measures_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return missing_measures_report(silver_of(spark, tables_dir))

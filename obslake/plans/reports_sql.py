@@ -109,3 +109,11 @@ SELECT coalesce(s.date, g.date) AS date, coalesce(silver_rows, 0) AS silver_rows
        coalesce(silver_rows, 0) = coalesce(gold_rows, 0) AS ok
 FROM s FULL OUTER JOIN g ON s.date = g.date
 """
+
+_MEASURES = ["country", "latitude", "longitude", "cloud_cover", "temp", "pressure", "humidity", "wind_speed"]
+
+MISSING_MEASURES_SQL = (
+    "SELECT date, count(*) AS rows, "
+    + ", ".join(f"count(*) FILTER (WHERE {m} IS NULL) AS {m}_missing" for m in _MEASURES)
+    + f" FROM ({SILVER_SQL}) GROUP BY date"
+)
