@@ -171,21 +171,30 @@ DRIFT_KM = 1.0
 
 def coord_drift_report(payloads: DataFrame, places: DataFrame, limit_km: float = DRIFT_KM) -> DataFrame:
     """Polled places whose reported coordinates lie more than ``limit_km`` from the catalog's, with the
-    provider id of the farthest record (ties: lowest record_id)."""
+    provider id of the farthest record (ties: lowest record_id).
+
+    Records are first reduced to one row per (place, reported coordinates), combined map-side, so a place
+    polled continuously adds a handful of rows to the join, not all its records.
+    """
     records = observation_fields(parse_json(distinct_records(payloads)), keep=["record_id", "entity_id"]).filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
+    spots = records.groupBy("entity_id", "latitude", "longitude").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("record_id").alias("first_record"),
+        F.min_by(F.col("place_id"), F.col("record_id")).alias("provider_id"),
+    )
     catalog = places.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         F.col("place_id").alias("entity_id"), "lat", "lon"
     )
-    matched = records.join(catalog, "entity_id").withColumn(
+    matched = spots.join(catalog, "entity_id").withColumn(
         "km", great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
     )
-    farthest = F.struct(F.col("km"), -F.col("record_id"))
+    farthest = F.struct(F.col("km"), -F.col("first_record"))
     per_place = matched.groupBy("entity_id").agg(
-        F.count(F.lit(1)).alias("records"),
+        F.sum("records").alias("records"),
         F.max("km").alias("max_km"),
-        F.max_by(F.col("place_id"), farthest).alias("provider_id"),
+        F.max_by(F.col("provider_id"), farthest).alias("provider_id"),
     )
     return per_place.filter(F.col("max_km") > limit_km)
 
