@@ -103,10 +103,20 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def scan_parquet_tree(spark: SparkSession, root: str, schema: T.StructType, recursive: bool = False) -> DataFrame:
+    """Every Parquet file under ``root`` with a declared schema. By default folder names such as
+    ``date=2024-10-20`` become columns and date filters prune folders; ``recursive`` reads nested folders
+    of any naming instead, without partition columns."""
+    reader = spark.read.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    return reader.parquet(root)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table back with a declared schema and partition discovery.
 
     Declaring the schema keeps the partition columns typed (a ``date`` stays a date, an ``07`` hour stays
     text when declared as text) and lets an empty table be read with all its columns.
     """
-    return spark.read.schema(schema).parquet(path)
+    return scan_parquet_tree(spark, path, schema)

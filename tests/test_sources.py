@@ -154,3 +154,20 @@ def test_reject_reasons_cover_unusable_rows(spark, small):
     assert reasons <= {"unparseable", "no_id", "no_time"}
     parsed_ok = silver_frame(payloads).count()
     assert parsed_ok > 0 and rejects.filter(F.col("body").isNull()).count() == 0
+
+
+def test_catalog_from_json_array(spark, tmp_path):
+    # A small catalog file made up for the test, in the provider's one-array layout, with odd names.
+    places = [
+        {"name": "Upper Ford", "country": "GB", "lat": 52.25, "lon": -1.5, "id": 1, "code": "PPLA2", "status": "town"},
+        {"name": "North End/Pier:2 ", "country": None, "lat": None, "lon": None, "id": 2, "code": "PPLC", "status": "city"},
+        {"name": "Trefôn", "country": "gb", "lat": 51.0, "lon": -3.0, "id": 3, "code": "PPLA", "status": "town", "extra": 1},
+    ]
+    path = tmp_path / "places.json"
+    path.write_text(json.dumps(places, indent=2, ensure_ascii=False), encoding="utf-8")
+    from obslake.sources.tables import scan_catalog_json
+
+    got = {r.place_id: r for r in scan_catalog_json(spark, str(path)).collect()}
+    assert set(got) == {1, 2, 3}
+    assert got[2].name == "North End/Pier:2 " and got[2].lat is None and got[3].name == "Trefôn"
+    assert list(scan_catalog_json(spark, str(path)).columns) == ["place_id", "name", "country", "lat", "lon", "code", "status"]
