@@ -6,7 +6,6 @@ columns, and a job of ``(spark, tables_dir)`` that derives the layer from the in
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -8,7 +8,7 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Python workers start from the driver's environment: let them import the test modules too.
+    # Spark's Python workers inherit this process's environment: let them import the test modules too.
     os.environ["PYTHONPATH"] = os.pathsep.join([REPO, os.path.join(REPO, "tests"), os.environ.get("PYTHONPATH", "")])
     from pyspark.sql import SparkSession
 
