@@ -238,10 +238,14 @@ def bronze_hour_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 STREAK_MIN_LANDINGS = 3
 
 
-def stale_observations_report(payloads: DataFrame, min_landings: int = STREAK_MIN_LANDINGS) -> DataFrame:
+def stale_observations_report(
+    payloads: DataFrame, min_landings: int = STREAK_MIN_LANDINGS, prepared: bool = False
+) -> DataFrame:
     """Station outages: runs of ``min_landings`` or more successive landings of a place (in landing order)
-    that carry the same observation time."""
-    rows = silver_candidates(payloads).select(
+    that carry the same observation time. ``prepared`` says ``payloads`` already holds the usable,
+    parsed landings (``silver_candidates``)."""
+    candidates = payloads if prepared else silver_candidates(payloads)
+    rows = candidates.select(
         "entity_id", "ingested_at", "record_id", "dt", "ingest_date", F.struct("ingested_at", "record_id").alias("_ord")
     )
     prev = with_previous(rows, ["entity_id"], "_ord", {"_pdt": "dt"}, bucket="ingest_date")
@@ -259,7 +263,11 @@ def stale_observations_report(payloads: DataFrame, min_landings: int = STREAK_MI
 
 
 def stale_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stale_observations_report(read_payloads(spark, tables_dir))
+    """Streaks over the usable landings, which are stored once first: the streak search reads them in
+    several passes."""
+    path = os.path.join(run_folder(spark, "streaks"), "landings")
+    silver_candidates(read_payloads(spark, tables_dir)).write.parquet(path)
+    return stale_observations_report(spark.read.parquet(path), prepared=True)
 
 
 def run_hour_spans_report(payloads: DataFrame) -> DataFrame:

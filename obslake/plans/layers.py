@@ -139,5 +139,12 @@ def silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_of(spark: SparkSession, tables_dir: str, unknown: str = "negative") -> DataFrame:
-    """Gold of the tables as a plan, for reports that read gold without storing it."""
-    return gold_frame(silver_of(spark, tables_dir), unknown)
+    """Gold of the tables, labelled from silver stored once in a run folder (labelling reads silver in
+    two passes, and a stored table spares parsing the payloads twice)."""
+    return gold_frame(silver_stored_once(spark, tables_dir), unknown)
+
+
+def silver_stored_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver of the tables written once to a new run folder and read back, for reports that read silver
+    in several passes: each pass then scans only the Parquet columns it needs."""
+    return stored_silver(spark, tables_dir, run_folder(spark, "silver_once"))

@@ -20,7 +20,7 @@ from obslake.functions.columns import (
 from obslake.operators.episodes import label_runs
 from obslake.operators.normalize import dedup_observations, keep_latest, silver_candidates
 from obslake.operators.series import with_previous
-from obslake.plans.layers import build_gold_layers, gold_of, silver_of
+from obslake.plans.layers import build_gold_layers, gold_of, silver_of, silver_stored_once
 from obslake.session import run_folder
 from obslake.sources.tables import read_payloads, read_places
 from obslake.weather import RAIN, SILVER_COLUMNS
@@ -89,7 +89,7 @@ def observation_gaps_report(silver: DataFrame) -> DataFrame:
 
 
 def observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return observation_gaps_report(silver_of(spark, tables_dir))
+    return observation_gaps_report(silver_stored_once(spark, tables_dir))
 
 
 def hourly_coverage_report(silver: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def rain_episodes_report(silver: DataFrame, max_gap_s: int = EPISODE_MAX_GAP_S)
 
 
 def rain_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rain_episodes_report(silver_of(spark, tables_dir))
+    return rain_episodes_report(silver_stored_once(spark, tables_dir))
 
 
 def latest_observation_report(silver: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def stale_places_report(places: DataFrame, silver: DataFrame, stale_after_s: int
 
 
 def stale_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stale_places_report(read_places(spark, tables_dir), silver_of(spark, tables_dir))
+    return stale_places_report(read_places(spark, tables_dir), silver_stored_once(spark, tables_dir))
 
 
 def rain_extent_report(silver: DataFrame) -> DataFrame:
