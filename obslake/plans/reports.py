@@ -288,8 +288,9 @@ def approx_distinct_places_by_day(spark: SparkSession, tables_dir: str) -> DataF
     return approx_places_report(silver_of(spark, tables_dir))
 
 
-# Rank accuracy of the quantile sketches: the rank error is at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10000
+# Rank accuracy of the quantile sketches: the rank error is at most n / QUANTILE_ACCURACY, ten times
+# tighter than a 1% rank error, while each group's sketch stays small when there are many groups.
+QUANTILE_ACCURACY = 1000
 
 
 def measure_quantiles_report(silver: DataFrame) -> DataFrame:
