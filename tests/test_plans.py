@@ -70,3 +70,20 @@ def test_incremental_batches_equal_full_build(spark, tmp_path):
     got = IncrementalStore(spark, root).read_gold()
     assert got.count() == full.count() == 5
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.select(*got.columns).collect()), key=str)
+
+
+def test_incremental_restart_finishes_a_staged_batch(spark, tmp_path):
+    from obslake.plans.incremental import stage_batch
+
+    root = str(tmp_path / "inc")
+    b1 = _landings(spark, [(1, 1, 0, payload(1, BASE)), (2, 2, 0, payload(2, BASE, 0.5))])
+    b2 = _landings(spark, [(3, 1, 300, payload(1, BASE + 3600, 0.5)), (4, 2, 7300, payload(2, BASE + 7200))])
+    assert apply_batch(spark, b1, root, 0)
+    # A stop right after batch 1 staged its change set: no table was touched yet.
+    stage_batch(IncrementalStore(spark, root), b2, 1)
+    assert not IncrementalStore(spark, root).committed(1)
+    # The restart finishes batch 1 from what was staged, even when handed no rows.
+    assert apply_batch(spark, b2.limit(0), root, 1)
+    full = gold_frame(silver_frame(b1.unionByName(b2)))
+    got = IncrementalStore(spark, root).read_gold()
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.select(*got.columns).collect()), key=str)
