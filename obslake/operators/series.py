@@ -36,7 +36,7 @@ def _stitched(
     # One row per (key, bucket): the values of its first row (for "next") or last row (for "previous").
     pick = F.min_by if forward else F.max_by
     edge = df.groupBy(*keys, bucket).agg(
-        pick(F.struct(*[F.col(src).alias(src) for src in set(columns.values())]), F.col(order)).alias("_row")
+        pick(F.struct(*[F.col(src).alias(src) for src in sorted(set(columns.values()))]), F.col(order)).alias("_row")
     )
     wb = Window.partitionBy(*keys).orderBy(bucket)
     carry = edge.select(*keys, bucket, shift(F.col("_row")).over(wb).alias("_carry"))
