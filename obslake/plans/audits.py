@@ -291,3 +291,25 @@ def json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct record's body decoded and re-encoded as one JSON line, non-ASCII unescaped."""
     return json_lines(read_payloads(spark, tables_dir))
 
+
+
+def ingest_hour_volume_report(payloads: DataFrame) -> DataFrame:
+    """Per UTC ingest hour: landed rows, distinct records, repeated deliveries (rows beyond the first copy
+    of a record) and distinct places, to size the landing's hour partitions."""
+    keyed = payloads.withColumns(
+        {"ingest_date": ingest_date_key(F.col("ingested_at")), "ingest_hour": ingest_hour_key(F.col("ingested_at"))}
+    )
+    return (
+        keyed.groupBy("ingest_date", "ingest_hour")
+        .agg(
+            F.count(F.lit(1)).alias("landings"),
+            F.countDistinct("record_id").alias("records"),
+            F.countDistinct("entity_id").alias("places"),
+        )
+        .withColumn("repeated", F.col("landings") - F.col("records"))
+        .select("ingest_date", "ingest_hour", "landings", "records", "repeated", "places")
+    )
+
+
+def ingest_hour_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_hour_volume_report(read_payloads(spark, tables_dir))

@@ -146,3 +146,11 @@ FROM payloads
 """
 
 COMPACT_LANDING_SQL = "SELECT DISTINCT * FROM payloads"
+
+INGEST_HOUR_VOLUME_SQL = """
+SELECT strftime(timezone('UTC', ingested_at), '%Y-%m-%d') AS ingest_date,
+       strftime(timezone('UTC', ingested_at), '%H') AS ingest_hour,
+       count(*) AS landings, count(DISTINCT record_id) AS records,
+       count(*) - count(DISTINCT record_id) AS repeated, count(DISTINCT entity_id) AS places
+FROM payloads GROUP BY 1, 2
+"""
