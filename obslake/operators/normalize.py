@@ -17,7 +17,7 @@ from obslake.functions.columns import (
     utc_hour_of_epoch,
 )
 from obslake.functions.json import is_json_object
-from obslake.weather import CORRUPT_COLUMN, MEASURE_FIELDS, PAYLOAD_SCHEMA, SILVER_COLUMNS
+from obslake.weather import CORRUPT_COLUMN, MEASURE_FIELDS, PAYLOAD_SCHEMA
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -124,8 +124,3 @@ def silver_candidates(payloads: DataFrame) -> DataFrame:
 def dedup_observations(candidates: DataFrame) -> DataFrame:
     """One row per ``(place_id, timestamp)``: the latest ``ingested_at``, then the highest ``record_id``."""
     return keep_latest(candidates, ["place_id", "timestamp"], latest_first())
-
-
-def silver_from_payloads(payloads: DataFrame) -> DataFrame:
-    """The silver table of a payloads table, as an unevaluated plan (no write)."""
-    return dedup_observations(silver_candidates(payloads)).select(*SILVER_COLUMNS)

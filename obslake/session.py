@@ -61,7 +61,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of a job, under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return os.path.join(root, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
