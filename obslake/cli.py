@@ -20,7 +20,11 @@ def resolve(job: str):
     module, _, function = job.rpartition(".")
     if not module or not function:
         raise SystemExit(f"name a job as <module>.<function>, got {job!r}")
-    fn = getattr(importlib.import_module(f"obslake.plans.{module}"), function, None)
+    try:
+        plans = importlib.import_module(f"obslake.plans.{module}")
+    except ModuleNotFoundError:
+        raise SystemExit(f"no module {module!r} in obslake.plans") from None
+    fn = getattr(plans, function, None)
     if not callable(fn):
         raise SystemExit(f"no job {job!r} in obslake.plans")
     return fn

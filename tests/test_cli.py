@@ -13,5 +13,5 @@ def test_resolve_finds_jobs():
 
 @pytest.mark.parametrize("name", ["build_gold", "layers.no_such_job", "nosuchmodule.x"])
 def test_resolve_rejects_unknown_names(name):
-    with pytest.raises((SystemExit, ModuleNotFoundError)):
+    with pytest.raises(SystemExit):
         resolve(name)
