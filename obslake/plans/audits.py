@@ -84,13 +84,16 @@ def rejects_frame(payloads: DataFrame) -> DataFrame:
 
 
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the quarantine table of rejected landings (partitioned by reason), log the counts per reason
-    and return the stored table."""
-    path = os.path.join(run_folder(spark, "quarantine"), "rejects")
+    """Store the quarantine table of rejected landings (partitioned by reason) and, beside it, the count
+    per reason (also logged); return the stored quarantine."""
+    root = run_folder(spark, "quarantine")
+    path = os.path.join(root, "rejects")
     rejects_frame(read_payloads(spark, tables_dir)).write.mode("overwrite").partitionBy("reason").parquet(path)
     stored = spark.read.parquet(path).select("record_id", "entity_id", "ingested_at", "reason", "body")
-    for row in stored.groupBy("reason").count().collect():
-        log.info("quarantined %d rows: %s", row["count"], row["reason"])
+    counts_path = os.path.join(root, "reject_counts")
+    stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.parquet(counts_path)
+    for row in spark.read.parquet(counts_path).collect():
+        log.info("quarantined %d rows: %s", row["rows"], row["reason"])
     return stored
 
 
