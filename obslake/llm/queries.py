@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from obslake.llm import simhash
+from obslake.llm import decontaminate, quality, repeats, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,42 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint (3-word shingles) and the smallest id of its near copies."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, max_bits=3)
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with what is left of it when passages of 400 bytes that stand elsewhere too are removed."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents"), length=400, with_text=False)
+
+
+def document_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its words inside benchmark passages of ten words, and the items they come from."""
+    found = decontaminate.match_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), window=10, with_text=False)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def _fold(doc_id: str, folds: int):
+    """Fold of a document: the CRC-32 of its id as text, modulo ``folds``."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three of four folds of the labels; the other one is held out."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = _fold("doc_id", 4) == 2
+    scores = toxicity.score(docs, toxicity.fit(docs, labels.filter(~held_out)), threshold=0.3)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"), "sentences")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from four of five folds of the labels; the other one is held out."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = _fold("doc_id", 5) == 0
+    scores = quality.score(docs, quality.fit(docs, labels.filter(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
