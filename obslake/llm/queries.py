@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.llm import decontaminate, quality, repeats, simhash, toxicity
+from obslake.llm import decontaminate, neighbours, pieces, quality, repeats, simhash, toxicity, urls, warc
+from obslake.session import run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +57,36 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _fold("doc_id", 5) == 0
     scores = quality.score(docs, quality.fit(docs, labels.filter(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+# A rule is a host with a path; it holds for the host's subdomains and all paths that begin so.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's url allowed or blocked: by the rules, and where none fits by what the rules' urls teach."""
+    return urls.judge(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives, equal payloads once, and read back what the archives hold of each."""
+    path = run_folder(spark, "archives")
+    warc.write_archives(warc.with_revisits(_table(spark, tables_dir, "pages")), path)
+    last = warc.read_archives(spark, path, with_data=False).filter("last")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    return last.select(page("record_id").alias("page_id"), F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+
+
+def tokenizer_file() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text as SentencePiece ids."""
+    return pieces.encode(_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector with its near duplicates of the same label: their number, and the one that stays for all."""
+    return neighbours.near_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.93)
