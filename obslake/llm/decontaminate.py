@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MAX_WORDS = 2_000_000
 # A-Z become a-z, 0-9, a-z and bytes of non-ASCII characters stay, everything else separates words.
@@ -180,6 +181,7 @@ def match_items(
     max_coverage: float = 0.5,
     max_words: int = MAX_WORDS,
     with_text: bool = True,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence of a window),
     ``item_ids`` (sorted as strings), ``clean_text`` and ``dropped``.
@@ -187,12 +189,12 @@ def match_items(
     ``clean_text`` is the text without the hit spans (null unless ``with_text``); a document of which more
     than ``max_coverage`` is hit is ``dropped``. Null and empty texts have no words and stay as they are, as do all texts when there are no
     items. Items without words, or without an id, match nothing. Repeated rows and items count once per row
-    and once per item id. Other columns are not read.
+    and once per item id. Columns named in ``carried`` come along in a struct ``carried``; others are not read.
     """
     sc = docs.sparkSession.sparkContext
     usable = items.filter(F.col(item_id_col).isNotNull() & F.col(item_text_col).isNotNull())
     sent = [sc.broadcast(a) for a in automata(usable, item_id_col, item_text_col, window, max_words)]
-    names = ["doc_id", "n_words", "n_hit", "item_ids", "clean_text", "dropped"]
+    names = ["doc_id", "n_words", "n_hit", "item_ids", "clean_text", "dropped", "carried"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -206,9 +208,10 @@ def match_items(
                 rows.append((len(words), hit, ids, (without_runs(text, runs) if runs else text) if with_text else None, hit > max_coverage * len(words)))
             n, h, i, c, d = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(n, pa.int64()), pa.array(h, pa.int64()), pa.array(i, pa.list_(pa.string())), pa.array(c, pa.string()), pa.array(d, pa.bool_())], names=names
+                [b.column(0), pa.array(n, pa.int64()), pa.array(h, pa.int64()), pa.array(i, pa.list_(pa.string())), pa.array(c, pa.string()), pa.array(d, pa.bool_()), b.column(2)], names=names
             )
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, n_words long, n_hit long, item_ids array<string>, clean_text string, dropped boolean")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.struct(F.lit(0).alias("_"), *carried).alias("carried"))
+    own = T.StructType([rows.schema["doc_id"]]).add("n_words", "long").add("n_hit", "long").add("item_ids", "array<string>").add("clean_text", "string").add("dropped", "boolean")
+    result = rows.mapInArrow(run, own.add(rows.schema["carried"]))
+    return result if carried else result.drop("carried")

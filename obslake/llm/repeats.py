@@ -29,6 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obslake.llm.stored import stored
 
@@ -175,7 +176,7 @@ def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join(kept), runs
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per input row without the bytes of strings of ``length`` bytes that start more than once in all
     texts: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches), ``kept_sha256`` and, unless
     ``with_text`` is false, ``kept_text``.
@@ -183,11 +184,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     Strings are judged on the input, never across two texts, and may overlap in one text. A null text counts
     as empty, and texts shorter than ``length`` stay whole. ``kept_text`` leaves out the rest of a
     character that a cut divides; it is null where the text was. Repeated rows are copies of one another and
-    lose what they share. Other columns are not read.
+    lose what they share. Columns named in ``carried`` come along in a struct ``carried``; others are not read.
     """
     spans = repeated_spans(docs, length, id_col, text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    joined = rows.alias("r").join(spans.alias("s"), _same_text("r", "s"), "left").select("r.doc_id", "r.text", F.expr("transform(s.spans, x -> x.from)").alias("starts"), F.expr("transform(s.spans, x -> x.to)").alias("ends"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"), F.struct(F.lit(0).alias("_"), *carried).alias("carried"))
+    joined = rows.alias("r").join(spans.alias("s"), _same_text("r", "s"), "left").select("r.doc_id", "r.text", F.expr("transform(s.spans, x -> x.from)").alias("starts"), F.expr("transform(s.spans, x -> x.to)").alias("ends"), "r.carried")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -198,10 +199,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                 out.append((len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore") if with_text and text is not None else None))
             size, removed, runs, digest, kept = zip(*out) if out else ((),) * 5
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digest, pa.string()), pa.array(kept, pa.string())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"],
+                [b.column(0), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(digest, pa.string()), pa.array(kept, pa.string()), b.column(4)],
+                names=names,
             )
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    result = joined.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
-    return result if with_text else result.drop("kept_text")
+    own = T.StructType([rows.schema["doc_id"]]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string").add("kept_text", "string")
+    names = [*own.names, "carried"]
+    result = joined.mapInArrow(run, own.add(rows.schema["carried"]))
+    return result.drop(*[c for c, wanted in (("kept_text", with_text), ("carried", carried)) if not wanted])

@@ -158,3 +158,15 @@ def score(docs: DataFrame, model: SentenceModel, threshold: float = 0.3, id_col:
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, score double, toxic boolean, sentences array<string>")
+
+
+def without_toxic(docs: DataFrame, model: SentenceModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text scores under ``threshold``. Null and empty texts
+    score 0 and stay."""
+    sent, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array([sent.value.judge(t, threshold)[0] < threshold for t in b.column(at).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
