@@ -212,6 +212,6 @@ def match_items(
             )
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.struct(F.lit(0).alias("_"), *carried).alias("carried"))
-    own = T.StructType([rows.schema["doc_id"]]).add("n_words", "long").add("n_hit", "long").add("item_ids", "array<string>").add("clean_text", "string").add("dropped", "boolean")
+    own = T.StructType([rows.schema["doc_id"]]).add("n_words", "long").add("n_hit", "long").add("item_ids", T.ArrayType(T.StringType())).add("clean_text", "string").add("dropped", "boolean")
     result = rows.mapInArrow(run, own.add(rows.schema["carried"]))
     return result if carried else result.drop("carried")
