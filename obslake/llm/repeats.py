@@ -89,22 +89,29 @@ def phrases(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
 
 
 def _parse(rows: DataFrame, length: int) -> DataFrame:
-    """Phrases of all texts. A text is named by its id and its own hash: rows that agree in both are alike."""
+    """Distinct phrases of each text with their ``starts``; a line repeated many times in a text is one row.
+    A text is named by its id and its own hash: rows that agree in both are alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            lengths, found = [], []
+            lengths, found, starts = [], [], []
             for text in b.column(2).cast(pa.binary()).to_pylist():
-                own = list(phrases(text, length)) if text and len(text) >= length else []
+                own: dict[tuple[int, int, int], list[int]] = {}
+                if text and len(text) >= length:
+                    for start, *phrase in phrases(text, length):
+                        own.setdefault(tuple(phrase), []).append(start)
                 lengths.append(len(own))
-                found += own
+                found += own.keys()
+                starts += own.values()
             at = np.repeat(np.arange(b.num_rows), lengths)
-            columns = np.array(found, np.int64).reshape(-1, 4)
+            columns = np.array(found, np.int64).reshape(-1, 3)
             kept = b.select([0, 1]).take(pa.array(at))
-            yield pa.RecordBatch.from_arrays([*kept.columns, *(pa.array(columns[:, i]) for i in range(4))], names=["doc_id", "text_hash", "start", "strings", "trigger", "phrase"])
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, pa.array(starts, pa.list_(pa.int64())), *(pa.array(columns[:, i]) for i in range(3))], names=["doc_id", "text_hash", "starts", "strings", "trigger", "phrase"]
+            )
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, text_hash long, start long, strings long, trigger long, phrase long")
+    return rows.mapInArrow(run, f"doc_id {kind}, text_hash long, starts array<long>, strings long, trigger long, phrase long")
 
 
 def _same_text(left: str, right: str):
@@ -145,12 +152,12 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     )
     same_before, same_after = F.col("before").eqNullSafe(F.col("phrase")), F.col("after").eqNullSafe(F.col("phrase"))
     found = stored(
-        seen.select("doc_id", "text_hash", "start", "strings", (same_before | same_after).alias("copied"), (F.col("varied") & ~same_before).alias("listed"))
+        seen.select("doc_id", "text_hash", "starts", "strings", (same_before | same_after | (F.size("starts") > 1)).alias("copied"), (F.col("varied") & ~same_before).alias("listed"))
         .filter("copied or listed")
         .withColumn("variant", F.monotonically_increasing_id()),
         "repeated-phrases",
     )
-    variants = found.filter("listed")
+    variants = found.filter("listed").withColumn("start", F.get("starts", F.lit(0)))
     met = Window.partitionBy("cut")
     places = _variant_strings(rows, variants, length).withColumn("n", F.count(F.lit(1)).over(met)).filter("n > 1 and place is not null")
     single = places.groupBy(F.shiftright("place", 10).alias("_variant")).agg(F.collect_list(F.col("place").bitwiseAND(F.lit(1023))).alias("offsets"))
@@ -158,7 +165,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         "doc_id", "text_hash", F.transform("offsets", lambda o: F.struct((F.col("start") + o).alias("from"), (F.col("start") + o + length).alias("to"))).alias("spans")
     )
     copied = found.filter("copied").select(
-        "doc_id", "text_hash", F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("strings") + (length - 1)).alias("to"))).alias("spans")
+        "doc_id", "text_hash", F.transform("starts", lambda s: F.struct(s.alias("from"), (s + F.col("strings") + (length - 1)).alias("to"))).alias("spans")
     )
     return parts.unionByName(copied).groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
