@@ -32,7 +32,7 @@ MAX_SENT_WORDS = 1_000_000
 MAX_COUNTED = 1_000_000
 # Where no piece of the table crosses from letters to other characters, a text is cut there too. Both patterns
 # match at most MAX_WORD characters.
-LETTERS = re.compile(r" {2,16}[^\W\d_²]{1,44}| ?[^\W\d_²]{1,60}| ?(?:[^\w \n\t]|[_²]){1,60}| {1,16}|(?s:.)")
+LETTERS = re.compile(r" {2,16}(?:[^\W\d_²]{1,44}|(?:[^\w \n\t]|[_²]){1,44})| ?[^\W\d_²]{1,60}| ?(?:[^\w \n\t]|[_²]){1,60}| {1,16}|(?s:.)")
 SPACED = re.compile(r" {2,16}[^ \n]{1,44}| ?[^ \n]{1,60}| {1,16}|\n")
 
 

@@ -23,6 +23,8 @@ SENTENCE_END = re.compile(r"[.!?\n]+")
 EDGE = " \t\r\v\f,;:|\"'()[]{}<>*#%&$!?.-_"
 STEMS = range(4, 9)
 CACHE = 500_000
+# Sentences with lower log-odds (a chance of 1 %) count as clean, or length alone would make a text toxic.
+DOUBT = math.log(0.01 / 0.99)
 
 
 def word_features(word: str) -> list[str]:
@@ -58,9 +60,9 @@ class SentenceModel:
     def judge(self, text: str | None, threshold: float = 0.3) -> tuple[float, list[str]]:
         """Score of a document, and its sentences that reach ``threshold`` alone."""
         clean, found = 0.0, []  # clean: log of the probability that no sentence is toxic
-        leak = math.log1p(math.exp(self.bias))  # what a sentence without evidence has; else length alone would add up
         for s, z in self.sentences(text or ""):
-            clean -= max(0.0, math.log1p(math.exp(min(z, 50.0))) - leak)
+            if z > DOUBT:
+                clean -= math.log1p(math.exp(min(z, 50.0)))
             if z >= math.log(threshold / (1 - threshold)):
                 found.append(s.strip())
         return -math.expm1(clean), found
