@@ -12,6 +12,11 @@ from __future__ import annotations
 import argparse
 import importlib
 import logging
+import os
+import sys
+
+if not __package__:  # started as a file: the package's folder is not on the path yet
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from obslake.session import build_session
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import re
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +19,15 @@ def is_json_object(text: Column | str) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     probe = F.from_json(c, OBJECT_PROBE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
     return F.coalesce(probe.isNotNull() & probe.getField(CORRUPT_COLUMN).isNull(), F.lit(False))
+
+
+# Executors may not have this package installed: functions of this module travel with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def json_line(value: object) -> str:
+    """A decoded JSON value as one line that is valid UTF-8: non-ASCII characters as themselves, and half a
+    surrogate pair, which no text can hold, as the escape it came in."""
+    return _SURROGATE.sub(lambda m: f"\\u{ord(m[0]):04x}", json.dumps(value, ensure_ascii=False))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obslake.functions.json import is_json_object
+from obslake.functions.json import is_json_object, json_line
 from obslake.weather import NUMERIC_FIELDS, PAYLOAD_TEXT_SCHEMA
 
 
@@ -61,7 +61,7 @@ def _reencode(text: str | None) -> tuple[bool, str | None]:
         return False, None
     if not isinstance(value, dict):
         return False, None
-    return True, json.dumps(value, ensure_ascii=False, allow_nan=True)
+    return True, json_line(value)
 
 
 # Executors may not have this package installed: functions of this module travel with the task.

@@ -41,7 +41,7 @@ def labelled(gold: DataFrame) -> DataFrame:
     return with_complete_features(gold).withColumn("label", (F.col("rain_label") == RAIN).cast("double"))
 
 
-def rain_pipeline() -> Pipeline:
+def feature_pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
     return Pipeline(stages=[assembler, model])
@@ -50,7 +50,7 @@ def rain_pipeline() -> Pipeline:
 def fit_and_store(train: DataFrame, path: str) -> PipelineModel:
     """Fit the pipeline on ``train`` (a gold table with known labels), store it at ``path`` and load it
     back; the loaded model carries no training summary, only what scoring needs."""
-    rain_pipeline().fit(labelled(train)).write().overwrite().save(path)
+    feature_pipeline().fit(labelled(train)).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 

@@ -146,8 +146,9 @@ def run_all(
     run_id: int,
     ingested_at: dt.datetime | None = None,
     policy: RetryPolicy | None = None,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """One scheduled run: ingest into the landing, then silver, then gold, each stored before the next
     starts, in one session. Returns the stored gold."""
-    ingest(spark, catalog, transport, root, run_id, ingested_at, policy)
+    ingest(spark, catalog, transport, root, run_id, ingested_at, policy, parallelism)
     return refresh_layers(spark, root)[1]

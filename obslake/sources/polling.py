@@ -14,14 +14,13 @@ task's polls are discarded rather than landed twice.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import random
 import re
 import sys
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -30,6 +29,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from obslake.functions.json import json_line
+
 # Executors may not have this package installed: functions of this module travel with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -110,9 +111,9 @@ def poll_one(place: dict, transport: Transport, policy: RetryPolicy, rng: random
         if reply.status == 200 and reply.error is None:
             try:
                 decoded = json.loads(reply.text or "")
-            except ValueError as e:
+                payload = json_line(decoded)
+            except (ValueError, RecursionError) as e:
                 return PollResult(False, n, 200, None, redact(f"undecodable body: {e}", secrets))
-            payload = json.dumps(decoded, ensure_ascii=False)
             return PollResult(True, n, 200, payload, None)
         last_status = reply.status
         last_error = reply.error or f"HTTP status {reply.status}"
@@ -144,8 +145,8 @@ def poll(
 ) -> DataFrame:
     """One row per catalog place: tries, outcome, last status, key-free error and the payload text.
 
-    ``catalog`` needs ``place_id`` plus whatever the transport reads (``name``, ``lat``, ``lon``). With
-    ``parallelism`` the catalog is spread over that many tasks, which bounds concurrent requests.
+    ``catalog`` needs ``place_id`` plus whatever the transport reads (``name``, ``lat``, ``lon``). It is spread
+    over ``parallelism`` tasks (by default one for each core), which bounds concurrent requests.
     """
     policy = policy or RetryPolicy()
     cols = catalog.columns
@@ -162,29 +163,54 @@ def poll(
                 {"tries": "int32", "status": "Int32"}
             )
 
-    source = catalog.repartition(parallelism) if parallelism else catalog
-    return source.mapInPandas(run, POLL_SCHEMA)
+    tasks = parallelism or catalog.sparkSession.sparkContext.defaultParallelism
+    return catalog.repartition(tasks).mapInPandas(run, POLL_SCHEMA)
+
+
+CONNECT_TIMEOUT_S = 10.0
 
 
-def http_transport(base_url: str, api_key: str, user_agent: str, timeout_s: float = 20.0) -> Transport:
+def http_transport(
+    base_url: str,
+    api_key: str,
+    user_agent: str,
+    timeout_s: float = 20.0,
+    connect: Callable[..., http.client.HTTPConnection] | None = None,
+) -> Transport:
     """A transport for the provider's current-weather endpoint: GET ``base_url?lat=..&lon=..&appid=..``.
 
-    Rejects an empty key. Error texts quote the URL, key included; ``poll`` redacts them.
+    Each task opens one connection and keeps it for its places; after a transport error the next try opens a
+    new one. Connecting may take ``CONNECT_TIMEOUT_S``, a reply ``timeout_s``. Rejects an empty key. Error texts
+    quote the URL, key included; ``poll`` redacts them. ``connect`` makes the connection from host and timeout.
     """
     if not api_key:
         raise ValueError("an API key is required")
+    where = urllib.parse.urlsplit(base_url)
+    connect = connect or (http.client.HTTPSConnection if where.scheme == "https" else http.client.HTTPConnection)
+    opened: list[http.client.HTTPConnection] = []
+
+    def connection() -> http.client.HTTPConnection:
+        if not opened:
+            fresh = connect(where.netloc, timeout=CONNECT_TIMEOUT_S)
+            fresh.connect()
+            fresh.sock.settimeout(timeout_s)
+            opened.append(fresh)
+        return opened[0]
 
     def fetch(place: dict, n: int) -> Reply:
         lat, lon = place.get("lat"), place.get("lon")
         query = urllib.parse.urlencode({"lat": "" if lat is None else lat, "lon": "" if lon is None else lon, "appid": api_key})
-        url = f"{base_url}?{query}"
-        req = urllib.request.Request(url, headers={"User-Agent": user_agent})
         try:
-            with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-                return Reply(status=resp.status, text=resp.read().decode("utf-8"))
-        except urllib.error.HTTPError as e:
-            return Reply(status=e.code, error=f"HTTP error {e.code} {e.reason} for url '{url}'")
-        except (urllib.error.URLError, TimeoutError, OSError) as e:
+            own = connection()
+            own.request("GET", f"{where.path or '/'}?{query}", headers={"User-Agent": user_agent})
+            resp = own.getresponse()
+            body = resp.read()
+        except (OSError, http.client.HTTPException) as e:
+            while opened:
+                opened.pop().close()
             return Reply(status=None, error=f"{type(e).__name__}: {e}")
+        if resp.status != 200:
+            return Reply(status=resp.status, error=f"HTTP error {resp.status} {resp.reason} for url '{base_url}?{query}'")
+        return Reply(status=200, text=body.decode("utf-8", errors="replace"))
 
     return fetch

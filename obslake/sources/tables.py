@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obslake.sources.files import path_exists
 from obslake.weather import CATALOG_JSON_SCHEMA, PAYLOADS_SCHEMA
 
 FETCH_ATTEMPTS_SCHEMA = T.StructType(
@@ -103,6 +104,16 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def write_empty_partitions(spark: SparkSession, path: str, column: str, values: list, schema: T.StructType) -> None:
+    """Replace stored partitions that have no rows any more with empty ones, which dynamic overwrite, blind to
+    partitions without rows, leaves as they were."""
+    rest = T.StructType([f for f in schema.fields if f.name != column])
+    for value in values:
+        partition = os.path.join(path, f"{column}={value}")
+        if path_exists(spark, partition):
+            spark.createDataFrame([], rest).coalesce(1).write.mode("overwrite").parquet(partition)
+
+
 def scan_parquet_tree(spark: SparkSession, root: str, schema: T.StructType, recursive: bool = False) -> DataFrame:
     """Every Parquet file under ``root`` with a declared schema. By default folder names such as
     ``date=2024-10-20`` become columns and date filters prune folders; ``recursive`` reads nested folders

@@ -2,13 +2,15 @@
 incremental merges that equal a full rebuild."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from obslake.operators.labeling import label_within
-from obslake.plans.incremental import IncrementalStore, apply_batch
-from obslake.plans.layers import gold_frame, silver_frame, silver_of, store_silver
+from obslake.plans.incremental import IncrementalStore, apply_batch, backfill_daily
+from obslake.plans.layers import gold_frame, read_silver, silver_frame, silver_of, store_silver
 from obslake.plans.poll_log import run_summary_report
+from obslake.plans.storage import rebuild_silver_dates
 from obslake.sources.tables import read_fetch_attempts, read_partitioned, read_payloads
 from obslake.weather import PAYLOADS_SCHEMA, SILVER_SCHEMA
 
@@ -63,9 +65,10 @@ def test_incremental_batches_equal_full_build(spark, tmp_path):
     b1 = _landings(spark, [(1, 1, 0, payload(1, BASE)), (2, 2, 0, payload(2, BASE, 0.5)), (3, 2, 4000, payload(2, BASE + 3900))])
     b2 = _landings(spark, [(4, 1, 3700, payload(1, BASE + 3600, 0.5))])
     b3 = _landings(spark, [(5, 2, 600, payload(2, BASE + 600, 1.0)), (6, 1, 90000, payload(1, BASE + 90000, 2.0))])
-    for i, b in enumerate([b1, b2, b3]):
-        assert apply_batch(spark, b, root, i)
-    assert not apply_batch(spark, b3, root, 2)
+    for b in [b1, b2, b3]:
+        assert apply_batch(spark, b, root)
+    assert not apply_batch(spark, b3, root)
+    assert os.listdir(os.path.join(root, "_staging")) == []
     full = gold_frame(silver_frame(b1.unionByName(b2).unionByName(b3)))
     got = IncrementalStore(spark, root).read_gold()
     assert got.count() == full.count() == 5
@@ -73,17 +76,52 @@ def test_incremental_batches_equal_full_build(spark, tmp_path):
 
 
 def test_incremental_restart_finishes_a_staged_batch(spark, tmp_path):
-    from obslake.plans.incremental import stage_batch
+    from obslake.plans.incremental import batch_name, stage_batch
 
     root = str(tmp_path / "inc")
     b1 = _landings(spark, [(1, 1, 0, payload(1, BASE)), (2, 2, 0, payload(2, BASE, 0.5))])
     b2 = _landings(spark, [(3, 1, 300, payload(1, BASE + 3600, 0.5)), (4, 2, 7300, payload(2, BASE + 7200))])
-    assert apply_batch(spark, b1, root, 0)
-    # A stop right after batch 1 staged its change set: no table was touched yet.
-    stage_batch(IncrementalStore(spark, root), b2, 1)
-    assert not IncrementalStore(spark, root).committed(1)
-    # The restart finishes batch 1 from what was staged, even when handed no rows.
-    assert apply_batch(spark, b2.limit(0), root, 1)
+    assert apply_batch(spark, b1, root)
+    # A stop right after the second batch staged its change set: no table was touched yet.
+    stage_batch(IncrementalStore(spark, root), b2, batch_name(b2))
+    assert not IncrementalStore(spark, root).committed(batch_name(b2))
+    # The next call finishes it from what was staged, even when handed no rows.
+    assert apply_batch(spark, b2.limit(0), root)
     full = gold_frame(silver_frame(b1.unionByName(b2)))
     got = IncrementalStore(spark, root).read_gold()
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.select(*got.columns).collect()), key=str)
+
+
+def _stored_equals_full_build(spark, root, payloads):
+    store = IncrementalStore(spark, root)
+    for got, full in ((store.read_silver(), silver_frame(payloads)), (store.read_gold(), gold_frame(silver_frame(payloads)))):
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, full.select(*got.columns).collect()), key=str)
+
+
+def test_refresh_takes_new_days_grown_days_and_earlier_days(spark, tmp_path):
+    root, day = str(tmp_path / "inc"), 86400
+    first = [(1, 1, 0, payload(1, BASE)), (2, 2, 60, payload(2, BASE))]
+    second = [(3, 1, day, payload(1, BASE + day, 0.5))]
+    later_hour = [(4, 2, 7200, payload(2, BASE + 7200, 1.0))]
+    earlier = [(5, 1, -2 * day, payload(1, BASE - 2 * day, 2.0))]
+    known = []
+    for rows, handed in ((first, first), (second, second), (later_hour, first + later_hour), (earlier, earlier)):
+        known += rows
+        assert backfill_daily(spark, _landings(spark, handed), root) == 1
+        assert backfill_daily(spark, _landings(spark, handed), root) == 0
+        _stored_equals_full_build(spark, root, _landings(spark, known))
+
+
+def test_a_date_that_loses_its_only_row_is_emptied(spark, tmp_path):
+    root, day = str(tmp_path / "inc"), 86400
+    old = [(1, 1, 0, payload(1, BASE - day)), (2, 2, 0, payload(2, BASE))]
+    new = [(3, 1, 60, payload(1, BASE))]  # same place and hour: it replaces the only row of the day before
+    apply_batch(spark, _landings(spark, old), root)
+    apply_batch(spark, _landings(spark, new), root)
+    _stored_equals_full_build(spark, root, _landings(spark, old + new))
+    path = str(tmp_path / "silver")
+    store_silver(_landings(spark, old), path)
+    date = dt.datetime.fromtimestamp(BASE - day, dt.timezone.utc).date()
+    rebuild_silver_dates(_landings(spark, old + new), path, date, date + dt.timedelta(days=1))
+    assert sorted(r.place_id for r in read_silver(spark, path).collect()) == [1, 2]
+    assert read_silver(spark, path).filter(F.col("date") == date).count() == 0

@@ -1,6 +1,7 @@
 """Polling with an injected transport, the landing's append-and-resolve semantics, and partition overwrite."""
 
 import datetime as dt
+import http.client
 import json
 import os
 import random
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from obslake.operators.audit import json_lines
 from obslake.plans.ingest import EmptyCatalogError, ingest, latest_landing, read_envelopes
 from obslake.sources.landing import land_raw, read_landing
-from obslake.sources.polling import Reply, RetryPolicy, poll, poll_one
+from obslake.sources.polling import Reply, RetryPolicy, http_transport, poll, poll_one
 from obslake.sources.tables import PLACES_SCHEMA, read_payloads, write_partitioned
 from obslake.weather import PAYLOADS_SCHEMA
 
@@ -171,3 +172,50 @@ def test_catalog_from_json_array(spark, tmp_path):
     assert set(got) == {1, 2, 3}
     assert got[2].name == "North End/Pier:2 " and got[2].lat is None and got[3].name == "Trefôn"
     assert list(scan_catalog_json(spark, str(path)).columns) == ["place_id", "name", "country", "lat", "lon", "code", "status"]
+
+
+def test_a_bad_reply_fails_or_lands_only_its_own_place(spark):
+    # Replies made up for the test: too deep to decode, half a surrogate pair, and a sound one.
+    bodies = {1: "[" * 200000 + "]" * 200000, 2: '{"name": "\\ud800 x", "id": 2}', 3: '{"id": 3}'}
+    polled = poll(catalog(spark, [1, 2, 3]), lambda place, n: Reply(200, bodies[place["place_id"]]), RetryPolicy(sleep=lambda s: None))
+    assert polled.rdd.getNumPartitions() > 1
+    out = {r.entity_id: r for r in polled.collect()}
+    assert (out[1].ok, out[2].payload, out[3].payload) == (False, bodies[2], bodies[3])
+
+
+def test_http_transport_keeps_its_connection_until_it_breaks():
+    made = []
+
+    class Connection:
+        """Stands in for a provider: every third reply breaks off."""
+
+        def __init__(self, host, timeout):
+            made.append((host, timeout))
+            self.sock, self.asked = self, 0
+
+        def connect(self):
+            pass
+
+        close = connect
+
+        def settimeout(self, seconds):
+            assert seconds == 20.0
+
+        def request(self, method, path, headers):
+            self.asked += 1
+            assert path == "/data?lat=1.0&lon=&appid=k"
+
+        def getresponse(self):
+            self.status, self.reason = (200, "OK") if self.asked == 1 else (503, "Busy")
+            return self
+
+        def read(self):
+            if self.asked == 3:
+                raise http.client.IncompleteRead(b"")
+            return b"{}"
+
+    fetch = http_transport("https://provider/data", "k", "test", connect=Connection)
+    replies = [fetch({"lat": 1.0, "lon": None}, 1) for _ in range(4)]
+    assert [r.status for r in replies] == [200, 503, None, 200]
+    assert replies[0].text == "{}" and "IncompleteRead" in replies[2].error
+    assert made == [("provider", 10.0)] * 2
