@@ -16,8 +16,8 @@ from obslake.functions.columns import (
     utc_date_of_epoch,
     utc_hour_of_epoch,
 )
-from obslake.functions.json import is_json_object
-from obslake.weather import CORRUPT_COLUMN, MEASURE_FIELDS, PAYLOAD_SCHEMA
+from obslake.functions.json import parse_whole
+from obslake.weather import MEASURE_FIELDS, PAYLOAD_SCHEMA
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -53,14 +53,9 @@ def parse_json_object(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Co
     """Parse JSON text against a fixed schema: null unless the text is exactly one JSON object.
 
     A value of the wrong JSON type becomes null while its siblings are kept; NaN reads as NaN; fields
-    outside the schema are ignored. Spark's permissive parse can also return fields read before a syntax
-    error (a truncated body); such rows are nulled. Both cases set the corrupt-record column, so only those
-    rare rows pay for a second, syntax-only parse that tells them apart.
+    outside the schema are ignored.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    clean = parsed.isNotNull() & parsed.getField(CORRUPT_COLUMN).isNull()
-    return F.when(clean | is_json_object(text), parsed)
+    return parse_whole(text, schema)
 
 
 def parse_json(df: DataFrame, column: str = "body", schema: T.StructType = PAYLOAD_SCHEMA, alias: str = "p") -> DataFrame:

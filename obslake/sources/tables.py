@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obslake.functions.json import parse_whole
 from obslake.sources.files import path_exists
 from obslake.weather import CATALOG_JSON_SCHEMA, PAYLOADS_SCHEMA
 
@@ -78,6 +79,20 @@ def scan_catalog_json(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_catalog(files: DataFrame, body: str = "body") -> DataFrame:
+    """One row per place of catalog files held as text, each one JSON array of places on one line or many, in the
+    table layout of ``places``. Places listed twice give two rows. A text that is anything else stops the job."""
+    places = parse_whole(F.col(body), T.ArrayType(CATALOG_JSON_SCHEMA))
+    sound = places.isNotNull() & ~F.exists(places, lambda p: p.isNull())
+    read = F.when(sound, places).otherwise(F.raise_error(F.lit("a catalog file is not one JSON array of places")))
+    return files.select(F.explode(read).alias("p")).select(F.col("p.id").alias("place_id"), "p.name", "p.country", "p.lat", "p.lon", "p.code", "p.status")
+
+
+def catalog_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earlier catalog of places, from the provider's files."""
+    return scan_catalog(read_table(spark, tables_dir, "catalog_files"))
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,

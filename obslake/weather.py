@@ -139,5 +139,5 @@ PAYLOAD_TEXT_SCHEMA = _as_text(PAYLOAD_SCHEMA)
 # record column stays null. The probe field never occurs, so no value can fail on its type.
 CORRUPT_COLUMN = "_corrupt_record"
 OBJECT_PROBE_SCHEMA = T.StructType(
-    [T.StructField("_obslake_probe", T.StringType()), T.StructField(CORRUPT_COLUMN, T.StringType())]
+    [T.StructField("_obslake_probe", T.StringType())]
 )

@@ -110,6 +110,10 @@ ODD_BODIES = [
     '{"id": 20, "dt": -1}',
     '{"id": 21, "dt": 1729989000, "clouds": {"all": true}, "coord": {"lat": 5, "lon": "x"}}',
     '{"cod": "404", "message": "city not found"}',
+    '{"id": 22, "dt": 1729989000} trailing',
+    '{"id": 23, "dt": 1729989000}{"id": 24, "dt": 1729989000}',
+    "{'id': 25, 'dt': 1729989000}",
+    '{"id": 26, "dt": 1729989000}] x',
 ]
 
 FIELDS = [
