@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from obslake.llm.stored import stored
 
 MAX_WORD = 61  # characters; longer words are cut, and no piece crosses a cut
-MAX_SENT_WORDS = 1_000_000
-MAX_COUNTED = 1_000_000
+MAX_SENT_WORDS = 300_000
+MAX_COUNTED = 250_000  # words that a task counts before it hands them on
 # Where no piece of the table crosses from letters to other characters, a text is cut there too. Both patterns
 # match at most MAX_WORD characters.
 LETTERS = re.compile(r" {2,16}(?:[^\W\d_²]{1,44}|(?:[^\w \n\t]|[_²]){1,44})| ?[^\W\d_²]{1,60}| ?(?:[^\w \n\t]|[_²]){1,60}| {1,16}|(?s:.)")
