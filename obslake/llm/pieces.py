@@ -30,6 +30,7 @@ from obslake.llm.stored import stored
 MAX_WORD = 61  # characters; longer words are cut, and no piece crosses a cut
 MAX_SENT_WORDS = 300_000
 MAX_COUNTED = 250_000  # words that a task counts before it hands them on
+WORDS_A_TASK = 40_000  # words whose lattices one task builds, some 25 edges of 100 bytes each
 # Where no piece of the table crosses from letters to other characters, a text is cut there too. Both patterns
 # match at most MAX_WORD characters.
 LETTERS = re.compile(r" {2,16}(?:[^\W\d_²]{1,44}|(?:[^\w \n\t]|[_²]){1,44})| ?[^\W\d_²]{1,60}| ?(?:[^\w \n\t]|[_²]){1,60}| {1,16}|(?s:.)")
@@ -87,28 +88,31 @@ NO_PIECE = 1e6  # cost of a character that becomes byte pieces
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, longest: int, first_byte: int, rule: str = "merges") -> DataFrame:
-    """Distinct texts of column ``word`` (1 to MAX_WORD characters) with their piece ``ids``.
+    """Distinct texts of column ``word`` (1 to MAX_WORD characters) with their piece ``ids``; other columns stay.
 
     ``pieces`` has ``piece``, ``id`` and ``score``, its pieces at most ``longest`` characters; ``rule`` is
     ``merges`` for a byte-pair table and ``best_path`` for a unigram table. A character without a piece becomes
     the ids from ``first_byte`` on that stand for its UTF-8 bytes.
+
+    If ``words`` is partitioned by word and ``pieces`` is broadcast, a word's edges meet in the task that made
+    them and only the words themselves are shuffled.
     """
     edges = (
-        words.select("word", F.char_length("word").alias("size"))
-        .withColumn("at", F.explode(F.expr("sequence(0, size - 1)")))
-        .withColumn("length", F.explode(F.expr(f"sequence(1, least(size - at, {longest}))")))
+        words.withColumn("at", F.explode(F.expr("sequence(0, char_length(word) - 1)")))
+        .withColumn("length", F.explode(F.expr(f"sequence(1, least(char_length(word) - at, {longest}))")))
         .withColumn("piece", F.expr("substring(word, at + 1, length)"))
         .join(pieces, "piece", "left")
         .filter("id is not null or length = 1")
         .withColumn("ends", F.expr("shiftleft(1L, at) | shiftleft(1L, at + length)"))
         .withColumn("span", F.expr("shiftleft(2L, at + length) - shiftleft(1L, at)"))
-        .withColumn("bytes", F.expr("if(id is null, hex(encode(piece, 'UTF-8')), null)"))
-        .select("word", "size", F.expr(f"named_struct('cost', coalesce(-score, {NO_PIECE}D), 'from', at, 'to', at + length, 'id', id, 'bytes', bytes, 'ends', ends, 'span', span)").alias("edge"))
+        .select(*words.columns, F.expr(f"named_struct('cost', coalesce(-score, {NO_PIECE}D), 'from', at, 'to', at + length, 'id', id, 'ends', ends, 'span', span)").alias("edge"))
     )
-    lattice = edges.groupBy("word", "size").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    byte_ids = f"transform(sequence(1, length(e.bytes) div 2), k -> {first_byte} + cast(conv(substring(e.bytes, 2 * k - 1, 2), 16, 10) as int))"
+    lattice = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list("edge")).alias("edges")).withColumn("size", F.char_length("word"))
+    code = "hex(encode(substring(word, e.from + 1, 1), 'UTF-8'))"
+    byte_ids = f"transform(sequence(1, length({code}) div 2), k -> {first_byte} + cast(conv(substring({code}, 2 * k - 1, 2), 16, 10) as int))"
     taken = "array_sort(filter(edges, e -> (cuts & e.ends) = e.ends and bit_count(cuts & e.span) = 2), (a, b) -> a.from - b.from)"
-    return lattice.withColumn("cuts", F.expr(FOLDS[rule])).select("word", F.expr(f"flatten(transform({taken}, e -> if(e.id is null, {byte_ids}, array(e.id))))").alias("ids"))
+    ids = F.expr(f"flatten(transform({taken}, e -> if(e.id is null, {byte_ids}, array(e.id))))")
+    return lattice.withColumn("cuts", F.expr(FOLDS[rule])).select(*words.columns, ids.alias("ids"))
 
 
 def _count_words(rows: DataFrame, pattern: re.Pattern) -> DataFrame:
@@ -133,12 +137,28 @@ def _count_words(rows: DataFrame, pattern: re.Pattern) -> DataFrame:
 
 
 class WordIds:
-    """Piece ids of many words in two flat arrays."""
-
-    def __init__(self, words: list[str], ids: list[np.ndarray]):
-        self.number = {w: i for i, w in enumerate(words)}
-        self.ends = np.cumsum([0, *map(len, ids)])
-        self.ids = np.concatenate([*ids, np.empty(0, np.int32)]).astype(np.int32)
+    """Piece ids of many words in one flat array, with each word's place and length in it."""
+
+    def __init__(self, words: pa.Array, ids: pa.Array):
+        self.number = {w: i for i, w in enumerate(words.to_pylist())}
+        self.sizes = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.ids = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+
+    def of(self, texts: list[str | None], pattern: re.Pattern, others: pa.Array | None) -> pa.Array:
+        """Piece ids of whole texts; ``others`` lists words, with their ids, that are not among these."""
+        number, extra, sizes, starts, ids = self.number, {}, self.sizes, self.starts, self.ids
+        if others is not None and len(found := others.flatten()):
+            more = WordIds(found.field("word"), found.field("ids"))
+            extra = {w: i + len(sizes) for w, i in more.number.items()}
+            sizes, starts, ids = (np.concatenate(p) for p in ((sizes, more.sizes), (starts, more.starts + len(ids)), (ids, more.ids)))
+        out = []
+        for text in texts:
+            at = np.array([number[w] if w in number else extra[w] for w in words_of(text, pattern)] if text else [], np.int64)
+            size = sizes[at]
+            out.append(ids[np.repeat(starts[at] - np.cumsum(size) + size, size) + np.arange(size.sum())])
+        ends = np.cumsum([0, *map(len, out)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *out]), mask=pa.array([t is None for t in texts], pa.bool_()))
 
 
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", rule: str = "merges", max_sent_words: int = MAX_SENT_WORDS) -> DataFrame:
@@ -152,16 +172,16 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     pattern = table.pattern
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     counted = stored(_count_words(rows, pattern), "words")
-    encoded = stored(encode_words(counted, F.broadcast(table.frame(spark)), table.longest, table.first_byte, rule).join(counted, "word"), "encoded-words")
-    frequent = encoded.orderBy(F.desc("n"), "word").limit(max_sent_words).select("word", "ids").toArrow()
-    lists = frequent.column("ids").combine_chunks()
-    known = sc.broadcast(WordIds(frequent.column("word").to_pylist(), np.split(lists.flatten().to_numpy(), lists.offsets.to_numpy()[1:-1]) if len(lists) else []))
+    dealt = counted.repartition(counted.count() // WORDS_A_TASK + sc.defaultParallelism, "word")
+    encoded = stored(encode_words(dealt, F.broadcast(table.frame(spark)), table.longest, table.first_byte, rule), "encoded-words")
+    frequent = encoded.orderBy(F.desc("n"), "word").limit(max_sent_words).select("word", "ids").toArrow().combine_chunks()
+    known = sc.broadcast(WordIds(*(pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in frequent.columns)))
     everything_sent = frequent.num_rows < max_sent_words
 
     def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = known.value.number
         for b in batches:
-            found = [list({w for w in words_of(t, pattern) if w not in number}) if t else [] for t in b.column(2).to_pylist()]
+            found = [list(set(words_of(t, pattern)).difference(number)) if t else [] for t in b.column(2).to_pylist()]
             at = pa.array(np.repeat(np.arange(b.num_rows), list(map(len, found))))
             kept = b.select([0, 1]).take(at)
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array([w for f in found for w in f], pa.string())], names=["doc_id", "text_hash", "word"])
@@ -173,22 +193,12 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(packed, pa.binary())], names=["doc_id", "text_hash", "packed"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, ends, ids = known.value.number, known.value.ends, known.value.ids
         unpack = zstandard.ZstdDecompressor().decompress
         for b in batches:
-            others = b.column(2).to_pylist() if b.num_columns > 2 else [None] * b.num_rows
             texts = b.column(1)
             texts = [None if t is None else unpack(t).decode() for t in texts.to_pylist()] if pa.types.is_binary(texts.type) else texts.to_pylist()
-            out = []
-            for text, more in zip(texts, others):
-                if text is None:
-                    out.append(None)
-                    continue
-                words = words_of(text, pattern) if text else []
-                more = {w["word"]: np.array(w["ids"], np.int32) for w in more or ()}
-                at = [number.get(w, -1) for w in words]
-                out.append(np.concatenate([np.empty(0, np.int32), *(ids[ends[i] : ends[i + 1]] if i >= 0 else more[w] for i, w in zip(at, words))]))
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(out, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+            ids = known.value.of(texts, pattern, b.column(2) if b.num_columns > 2 else None)
+            yield pa.RecordBatch.from_arrays([b.column(0), ids], names=["doc_id", "ids"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     result = f"doc_id {kind}, ids array<int>"
