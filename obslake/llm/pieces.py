@@ -139,19 +139,18 @@ def _count_words(rows: DataFrame, pattern: re.Pattern) -> DataFrame:
 class WordIds:
     """Piece ids of many words in one flat array, with each word's place and length in it."""
 
-    def __init__(self, words: pa.Array, ids: pa.Array):
-        self.number = {w: i for i, w in enumerate(words.to_pylist())}
-        self.sizes = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    def __init__(self, words: list[str], sizes: np.ndarray, ids: np.ndarray):
+        self.number = {w: i for i, w in enumerate(words)}
+        self.sizes = sizes.astype(np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.ids = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+        self.ids = ids.astype(np.int32)
 
-    def of(self, texts: list[str | None], pattern: re.Pattern, others: pa.Array | None) -> pa.Array:
-        """Piece ids of whole texts; ``others`` lists words, with their ids, that are not among these."""
+    def of(self, texts: list[str | None], pattern: re.Pattern, others: WordIds | None) -> pa.Array:
+        """Piece ids of whole texts, whose words are among these or ``others``."""
         number, extra, sizes, starts, ids = self.number, {}, self.sizes, self.starts, self.ids
-        if others is not None and len(found := others.flatten()):
-            more = WordIds(found.field("word"), found.field("ids"))
-            extra = {w: i + len(sizes) for w, i in more.number.items()}
-            sizes, starts, ids = (np.concatenate(p) for p in ((sizes, more.sizes), (starts, more.starts + len(ids)), (ids, more.ids)))
+        if others is not None:
+            extra = {w: i + len(sizes) for w, i in others.number.items()}
+            sizes, starts, ids = (np.concatenate(p) for p in ((sizes, others.sizes), (starts, others.starts + len(ids)), (ids, others.ids)))
         out = []
         for text in texts:
             at = np.array([number[w] if w in number else extra[w] for w in words_of(text, pattern)] if text else [], np.int64)
@@ -161,6 +160,23 @@ class WordIds:
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *out]), mask=pa.array([t is None for t in texts], pa.bool_()))
 
 
+# A word's ids as a string of three bytes each. They stand for the word too: its pieces joined are the word.
+CODE = "unhex(array_join(transform(ids, i -> lpad(hex(i), 6, '0')), ''))"
+
+
+def _from_codes(codes: list[bytes], bytes_of: list[bytes]) -> WordIds:
+    sizes = np.array([len(c) // 3 for c in codes], np.int64)
+    ids = np.frombuffer(b"".join(codes), np.uint8).reshape(-1, 3) @ np.array([65536, 256, 1])
+    each, ends = ids.tolist(), np.cumsum(sizes).tolist()
+    words = [b"".join(map(bytes_of.__getitem__, each[end - size : end])).decode() for end, size in zip(ends, sizes.tolist())]
+    return WordIds(words, sizes, ids)
+
+
+# Rows meet their other words by id and ten bits of the text's hash, so that a repeated id doesn't gather many texts.
+# Rows that share a key share their lists of words, which changes no result.
+ROW_KEY = "shiftleft(coalesce(try_cast({id} as bigint), xxhash64({id}, {text})), 10) | (xxhash64({text}) & 1023)"
+
+
 def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", rule: str = "merges", max_sent_words: int = MAX_SENT_WORDS) -> DataFrame:
     """One row per input row: ``doc_id`` and ``ids``, the piece ids of its whole text.
 
@@ -170,49 +186,53 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     spark, sc = docs.sparkSession, docs.sparkSession.sparkContext
     table = PieceTable(model_file)
     pattern = table.pattern
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("key", F.expr(ROW_KEY.format(id="doc_id", text="text")))
     counted = stored(_count_words(rows, pattern), "words")
     dealt = counted.repartition(counted.count() // WORDS_A_TASK + sc.defaultParallelism, "word")
     encoded = stored(encode_words(dealt, F.broadcast(table.frame(spark)), table.longest, table.first_byte, rule), "encoded-words")
-    frequent = encoded.orderBy(F.desc("n"), "word").limit(max_sent_words).select("word", "ids").toArrow().combine_chunks()
-    known = sc.broadcast(WordIds(*(pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in frequent.columns)))
+    frequent = encoded.orderBy(F.desc("n"), "word").limit(max_sent_words).select("word", F.expr(CODE).alias("code")).toArrow()
+    known, bytes_of = sc.broadcast(_from_codes(frequent.column("code").to_pylist(), table.bytes_of)), sc.broadcast(table.bytes_of)
     everything_sent = frequent.num_rows < max_sent_words
 
     def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = known.value.number
         for b in batches:
-            found = [list(set(words_of(t, pattern)).difference(number)) if t else [] for t in b.column(2).to_pylist()]
-            at = pa.array(np.repeat(np.arange(b.num_rows), list(map(len, found))))
-            kept = b.select([0, 1]).take(at)
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array([w for f in found for w in f], pa.string())], names=["doc_id", "text_hash", "word"])
+            found = [list(set(words_of(t, pattern)).difference(number)) if t else [] for t in b.column(1).to_pylist()]
+            keys = np.repeat(b.column(0).to_numpy(), list(map(len, found)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([w for f in found for w in f], pa.string())], names=["key", "word"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3).compress
         for b in batches:
             packed = [None if t is None else press(t) for t in b.column(2).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(packed, pa.binary())], names=["doc_id", "text_hash", "packed"])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(packed, pa.binary())], names=["doc_id", "key", "packed"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b.column(0), known.value.of(b.column(1).to_pylist(), pattern, None)], names=["doc_id", "ids"])
+
+    def assemble_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for b in batches:
-            texts = b.column(1)
-            texts = [None if t is None else unpack(t).decode() for t in texts.to_pylist()] if pa.types.is_binary(texts.type) else texts.to_pylist()
-            ids = known.value.of(texts, pattern, b.column(2) if b.num_columns > 2 else None)
-            yield pa.RecordBatch.from_arrays([b.column(0), ids], names=["doc_id", "ids"])
+            texts = [None if t is None else unpack(t).decode() for t in b.column(1).to_pylist()]
+            others = _from_codes(b.column(2).flatten().unique().to_pylist(), bytes_of.value)
+            yield pa.RecordBatch.from_arrays([b.column(0), known.value.of(texts, pattern, others)], names=["doc_id", "ids"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     result = f"doc_id {kind}, ids array<int>"
     if everything_sent:
         return rows.select("doc_id", "text").mapInArrow(assemble, result)
     others = (
-        rows.mapInArrow(other_words, f"doc_id {kind}, text_hash long, word string")
-        .join(encoded.select("word", "ids"), "word")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("word", "ids")).alias("others"))
+        rows.select("key", "text")
+        .mapInArrow(other_words, "key long, word string")
+        .join(encoded.select("word", F.expr(CODE).alias("code")), "word")
+        .select("key", "code")
+        .repartition("key")  # as short rows; lists built before the shuffle would be longer
+        .groupBy("key")
+        .agg(F.collect_list("code").alias("codes"))
     )
-    packed = rows.mapInArrow(pack, f"doc_id {kind}, text_hash long, packed binary").alias("p")
-    met = packed.join(others.alias("o"), F.expr("p.doc_id <=> o.doc_id and p.text_hash <=> o.text_hash"), "left")
-    return met.select("p.doc_id", "p.packed", "o.others").mapInArrow(assemble, result)
+    packed = rows.select("doc_id", "key", "text").mapInArrow(pack, f"doc_id {kind}, key long, packed binary")
+    return packed.join(others, "key", "left").select("doc_id", "packed", "codes").mapInArrow(assemble_met, result)
 
 
 def decode(encoded: DataFrame, model_file: str, ids_col: str = "ids") -> DataFrame:
