@@ -29,7 +29,7 @@ from obslake.operators.normalize import (
 )
 from obslake.operators.series import with_previous
 from obslake.session import run_folder
-from obslake.sources.tables import read_payloads, read_places
+from obslake.sources.tables import catalog_places, read_payloads, read_places
 from obslake.weather import SILVER_COLUMNS, SILVER_KEY
 
 log = logging.getLogger(__name__)
@@ -316,3 +316,44 @@ def ingest_hour_volume_report(payloads: DataFrame) -> DataFrame:
 
 def ingest_hour_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_hour_volume_report(read_payloads(spark, tables_dir))
+
+
+def catalog_changes_report(old: DataFrame, new: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Places added, removed, renamed or moved between two catalogs, and when the landing last reported them.
+
+    ``old`` may list a place several times; it is renamed or moved if none of its entries has the new name or
+    position.
+    """
+    before = old.filter("place_id is not null").select("place_id", F.struct("name", "lat", "lon").alias("old"))
+    after = new.select("place_id", F.struct("name", "lat", "lon").alias("new"))
+    both = (
+        before.join(after, "place_id", "full")
+        .groupBy("place_id")
+        .agg(
+            F.expr("bool_or(old is not null)").alias("was"),
+            F.expr("bool_or(new is not null)").alias("is"),
+            F.expr("not bool_or(old.name <=> new.name)").alias("renamed"),
+            F.expr("not bool_or(old.lat <=> new.lat and old.lon <=> new.lon)").alias("moved"),
+            F.min("old.name").alias("old_name"),
+            F.max("new.name").alias("new_name"),
+        )
+    )
+    reported = observation_fields(parse_json(payloads), keep=["ingested_at"]).groupBy("place_id").agg(F.max("ingested_at").alias("last_reported"))
+    kept = F.col("was") & F.col("is")
+    return (
+        both.filter("not was or not is or renamed or moved")
+        .join(reported, "place_id", "left")
+        .select(
+            "place_id",
+            F.expr("case when not was then 'added' when not is then 'removed' else 'changed' end").alias("change"),
+            (kept & F.col("renamed")).alias("renamed"),
+            (kept & F.col("moved")).alias("moved"),
+            "old_name",
+            "new_name",
+            "last_reported",
+        )
+    )
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog_changes_report(catalog_places(spark, tables_dir), read_places(spark, tables_dir), read_payloads(spark, tables_dir))

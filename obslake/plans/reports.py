@@ -15,6 +15,7 @@ from obslake.functions.columns import (
     is_wet,
     local_wall_clock_text,
     not_nan,
+    utc_date_of_epoch,
     utc_hour_start,
 )
 from obslake.operators.episodes import label_runs
@@ -369,3 +370,34 @@ def missing_measures_report(silver: DataFrame) -> DataFrame:
 
 def missing_measures_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing_measures_report(silver_of(spark, tables_dir))
+
+
+STATE_MEASURES = ("temp", "pressure", "humidity", "cloud_cover", "wind_speed")
+
+
+def hourly_series_report(silver: DataFrame) -> DataFrame:
+    """One row per place and clock hour from its first observation to its last, without gaps.
+
+    An hour without an observation repeats the last one's measures, nulls included, but not its rain, which
+    tells of one hour only.
+    """
+    latest = F.max_by(F.struct("timestamp", *STATE_MEASURES, "rain_1h"), "timestamp").alias("row")
+    hours = silver.groupBy("place_id", epoch_seconds(utc_hour_start("timestamp")).alias("seen_s")).agg(latest)
+    hours = hours.withColumn("day", utc_date_of_epoch("seen_s"))
+    spans = with_previous(hours, ["place_id"], "seen_s", {"before_s": "seen_s", "before": "row"}, bucket="day")
+    # An observed hour stands for itself; the silent hours before it repeat the row before.
+    silent = F.expr("if(seen_s - before_s > 3600, sequence(before_s + 3600, seen_s - 3600, 3600L), array())")
+    filled = spans.select("place_id", F.explode(silent).alias("hour_s"), F.lit(False).alias("observed"), F.col("before").alias("row"))
+    series = hours.select("place_id", F.col("seen_s").alias("hour_s"), F.lit(True).alias("observed"), "row").unionByName(filled)
+    return series.select(
+        "place_id",
+        F.timestamp_seconds("hour_s").alias("hour_start"),
+        "observed",
+        F.col("row.timestamp").alias("observed_at"),
+        *[F.col("row")[c].alias(c) for c in STATE_MEASURES],
+        F.when(F.col("observed"), F.col("row.rain_1h")).alias("rain_1h"),
+    )
+
+
+def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hourly_series_report(silver_stored_once(spark, tables_dir))
