@@ -38,9 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return simhash.keep_first(docs, simhash.near_duplicates(docs, shingle=3, max_bits=3))
 
 
+PASSAGE = 230  # bytes; 99 of 100 passages of 51 words are at least as long
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of 400 bytes that stand elsewhere too."""
-    return _renewed(docs, repeats.remove_repeats(docs, length=400, carried=_others(docs)), "kept_text")
+    """Documents without passages of PASSAGE bytes that stand elsewhere too."""
+    return _renewed(docs, repeats.remove_repeats(docs, length=PASSAGE, carried=_others(docs)), "kept_text")
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
