@@ -54,8 +54,8 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of every document that is left."""
-    return pieces.encode(docs, tokenizer_file())
+    """Piece ids of every document that is left, decoded again to tell whether they give back its text."""
+    return pieces.encode(docs, tokenizer_file(), with_decoded=True)
 
 
 STAGES = [

@@ -13,6 +13,7 @@ The documents then look their words up. The most frequent words are sent to the
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -172,13 +173,30 @@ def _from_codes(codes: list[bytes], bytes_of: list[bytes]) -> WordIds:
     return WordIds(words, sizes, ids)
 
 
+def _text_of(ids: np.ndarray, bytes_of: list[bytes]) -> bytes:
+    """UTF-8 text of a document's piece ids, without the space that was put before it."""
+    return b"".join(map(bytes_of.__getitem__, ids.tolist()))[1:]
+
+
+def _decoded(ids: pa.Array, texts: list[str | None], bytes_of: list[bytes]) -> list[pa.Array]:
+    """Digests of the decoded texts, and whether each equals its text."""
+    flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+    digests, same = [], []
+    for text, start, end in zip(texts, ends, ends[1:]):
+        raw = None if text is None else _text_of(flat[start:end], bytes_of)
+        digests.append(None if raw is None else hashlib.sha256(raw).hexdigest())
+        same.append(raw is None or raw == text.encode())
+    return [pa.array(digests, pa.string()), pa.array(same, pa.bool_())]
+
+
 # Rows meet their other words by id and ten bits of the text's hash, so that a repeated id doesn't gather many texts.
 # Rows that share a key share their lists of words, which changes no result.
 ROW_KEY = "shiftleft(coalesce(try_cast({id} as bigint), xxhash64({id}, {text})), 10) | (xxhash64({text}) & 1023)"
 
 
-def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", rule: str = "merges", max_sent_words: int = MAX_SENT_WORDS) -> DataFrame:
-    """One row per input row: ``doc_id`` and ``ids``, the piece ids of its whole text.
+def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", rule: str = "merges", max_sent_words: int = MAX_SENT_WORDS, with_decoded: bool = False) -> DataFrame:
+    """One row per input row: ``doc_id`` and ``ids``, the piece ids of its whole text. With ``with_decoded`` the ids
+    are decoded again: ``decoded_sha256`` is the digest of the text they give, ``same_text`` whether it is the row's.
 
     A null text has null ids, an empty one none. ``decode`` gives back the text exactly. Repeated rows come
     back repeated; other columns are not read.
@@ -207,19 +225,24 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
             packed = [None if t is None else press(t) for t in b.column(2).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(packed, pa.binary())], names=["doc_id", "key", "packed"])
 
+    def out(doc_ids: pa.Array, texts: list[str | None], others: WordIds | None) -> pa.RecordBatch:
+        ids = known.value.of(texts, pattern, others)
+        return pa.RecordBatch.from_arrays([doc_ids, ids, *(_decoded(ids, texts, bytes_of.value) if with_decoded else [])], names=names)
+
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column(0), known.value.of(b.column(1).to_pylist(), pattern, None)], names=["doc_id", "ids"])
+            yield out(b.column(0), b.column(1).to_pylist(), None)
 
     def assemble_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for b in batches:
             texts = [None if t is None else unpack(t).decode() for t in b.column(1).to_pylist()]
             others = _from_codes(b.column(2).flatten().unique().to_pylist(), bytes_of.value)
-            yield pa.RecordBatch.from_arrays([b.column(0), known.value.of(texts, pattern, others)], names=["doc_id", "ids"])
+            yield out(b.column(0), texts, others)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    result = f"doc_id {kind}, ids array<int>"
+    result = f"doc_id {kind}, ids array<int>" + ", decoded_sha256 string, same_text boolean" * with_decoded
+    names = ["doc_id", "ids", *["decoded_sha256", "same_text"] * with_decoded]
     if everything_sent:
         return rows.select("doc_id", "text").mapInArrow(assemble, result)
     others = (
@@ -242,6 +265,6 @@ def decode(encoded: DataFrame, model_file: str, ids_col: str = "ids") -> DataFra
 
     @F.pandas_udf("string")
     def text_of(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: None if i is None else b"".join(map(sent.value.__getitem__, i.tolist())).decode()[1:])
+        return ids.map(lambda i: None if i is None else _text_of(i, sent.value).decode())
 
     return encoded.withColumn("decoded", text_of(ids_col))

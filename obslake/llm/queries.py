@@ -83,8 +83,8 @@ def tokenizer_file() -> str:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text as SentencePiece ids."""
-    return pieces.encode(_table(spark, tables_dir, "documents"), tokenizer_file())
+    """Every document's text as SentencePiece ids, with the digest of what they decode to and whether it is the text."""
+    return pieces.encode(_table(spark, tables_dir, "documents"), tokenizer_file(), with_decoded=True)
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

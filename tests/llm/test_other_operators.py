@@ -5,6 +5,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -103,6 +104,21 @@ def test_pieces_equal_the_library_and_decode_exactly(spark, sent):
     assert [r.decoded for r in found] == texts
 
 
+@pytest.mark.parametrize("sent", [3, 1000])
+def test_encoded_texts_are_decoded_again(spark, sent):
+    texts = ["Hello  world\n\tfoo é中😀", "", None, "  a "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), max_sent_words=sent, with_decoded=True).orderBy("doc_id").collect()
+    assert [r.decoded_sha256 for r in found] == [None if t is None else hashlib.sha256(t.encode()).hexdigest() for t in texts]
+    assert all(r.same_text for r in found)
+
+
+def test_a_text_that_decodes_otherwise_is_told():
+    ids = pa.array([[0, 1], [0, 2]], pa.list_(pa.int32()))
+    digests, same = pieces._decoded(ids, ["a", "a"], [b" ", b"a", b"b"])
+    assert same.to_pylist() == [True, False] and digests[1].as_py() == hashlib.sha256(b"b").hexdigest()
+
+
 def test_best_path_has_the_largest_score(spark):
     table = [("a", 10, -1.0), ("b", 11, -1.5), ("ab", 12, -2.0), ("ba", 13, -0.5), ("abab", 14, -4.0)]
     words = ["abab", "aba", "b", "abcab"]
