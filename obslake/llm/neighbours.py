@@ -1,21 +1,23 @@
 """Near-duplicate vectors by NN-descent: a neighbour graph refined through neighbours of neighbours.
 
 Only vectors of one label are compared; equal vectors are merged first. The graph starts from vectors that stand
-side by side when sorted by random hyperplanes. In each round every vector's neighbours are compared with
+side by side when sorted by random hyperplanes, in as many orders as the largest label needs. In each round every vector's neighbours are compared with
 one another, and each keeps its nearest. Pairs that reach the threshold are links. A list full of links is
 saturated, as its vector may have more: it is enlarged to everything that links reach from it, compared in
-blocks, so dense groups get exact numbers of links without a row for each pair. An audit compares a fixed
-number of vectors with all others; while too few of their links are found, the search goes on from new
-hyperplanes.
+blocks, so dense groups get exact numbers of links without a row for each pair. An audit compares some vectors
+with all others, until enough of them have a few links only; dense groups are judged apart, as they are found
+easily. While too few links are found, the search goes on from new hyperplanes, and it fails if that doesn't help.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +28,12 @@ log = logging.getLogger(__name__)
 
 KEPT = 8  # nearest neighbours that a vector keeps between rounds
 SIDE = 6  # vectors to each side that the first graph compares
-TABLES = 8  # orders by hyperplanes
+TABLES = 8  # orders by hyperplanes, at least
 BLOCK = 512
-AUDITED = 256
+AUDITED = 1024  # vectors audited first
+AUDITED_AT_ONCE = 1 << 15
+MOST_AUDITED = 1 << 18
+ENOUGH = 100  # audited vectors with 1 to KEPT neighbours to link with
 EDGES = "a long, b long, cosine double"
 
 
@@ -65,18 +70,30 @@ def _by_group(names: list[str], found: Callable) -> Callable:
     return run
 
 
-def _sorted_neighbours(nodes: DataFrame, dims: int, seed: int, threshold: float, bits: int) -> DataFrame:
+def plan_orders(count: int, threshold: float, least_recall: float) -> tuple[int, int]:
+    """Hyperplanes of an order, and the number of orders in which two of ``count`` vectors at a cosine of
+    ``threshold`` stand within SIDE places at least once, with a chance of ``least_recall``."""
+    same_side = 1 - math.acos(min(1.0, max(-1.0, threshold))) / math.pi
+    apart = math.sqrt(max(1e-9, 2 - 2 * threshold))  # spread of their distance along a random direction
+    # Of the vectors on the same sides, 0.28 for each unit of distance stand between the two.
+    chance, bits = max((same_side**b * math.erf(SIDE / (0.28 * math.sqrt(2) * apart * count / 2**b)), b) for b in range(1, 41))
+    missed = math.log(max(1e-6, 1 - least_recall)) / math.log1p(-min(chance, 0.999))
+    return bits, max(TABLES, math.ceil(missed))
+
+
+def _sorted_neighbours(nodes: DataFrame, dims: int, seed: int, threshold: float, bits: int, orders: int) -> DataFrame:
     """Edges between vectors that stand close to each other in one of several orders."""
-    planes = np.random.default_rng(seed).standard_normal((TABLES, bits + 1, dims))
+    planes = np.random.default_rng(seed).standard_normal((orders, bits + 1, dims))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if not b.num_rows:
                 continue
             v = units(b.column(2))
-            for t in range(TABLES):
+            for t in range(orders):
                 along = v @ planes[t].T
-                place = ((along[:, :bits] > 0) @ (1 << np.arange(bits))) + (along[:, bits] + 1) / 2
+                last = along[:, bits]
+                place = ((along[:, :bits] > 0) @ (1 << np.arange(bits))) + (last / (1 + np.abs(last)) + 1) / 2
                 yield pa.RecordBatch.from_arrays([b.column(0), pa.array(np.full(len(v), t, np.int32)), pa.array(place), b.column(1), b.column(2)], names=["part", "t", "place", "node", "vec"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,36 +158,68 @@ def _count_links(grouped: DataFrame, threshold: float) -> DataFrame:
     return counted.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def _recall(nodes: DataFrame, counted: DataFrame, threshold: float) -> float:
-    """Share of the links of AUDITED vectors, chosen by hash, that were found; by comparison with all vectors."""
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("part", "node", "vec").toArrow()
+def _audit(nodes: DataFrame, counted: DataFrame, threshold: float, start: float, end: float) -> tuple:
+    """Compare the vectors whose hash lies in a share of all hashes with all vectors. Returns how many have 1 to KEPT
+    neighbours to link with and the sum of their shares of links found, then both for those that have more."""
+    place = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40)
+    sample = nodes.filter((place >= start) & (place < end)).select("part", "node", "vec").toArrow().combine_chunks()
     asked = {}
-    for part, node, vec in zip(*(c.to_pylist() for c in sample.columns)):
-        asked.setdefault(part, []).append((node, np.array(vec, np.float64) / np.linalg.norm(np.array(vec, np.float64))))
+    for name in sample.column("part").unique().to_pylist():
+        own = sample.filter(pc.equal(sample.column("part"), name))
+        asked[name] = own.column("node").to_numpy(), units(own.column("vec").combine_chunks())
+    sent = nodes.sparkSession.sparkContext.broadcast(asked)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            part = np.array(b.column(0).to_pylist(), object)
-            for name, questions in asked.items():
-                at = np.flatnonzero(part == name)
-                if len(at):
-                    own = b.take(pa.array(at))
-                    ids, q = np.array([n for n, _ in questions]), np.array([v for _, v in questions])
-                    linked = (q @ units(own.column(2)).T >= threshold) & (ids[:, None] != own.column(1).to_numpy()[None, :])
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked @ own.column(3).to_numpy())], names=["node", "true_links"])
+            part = b.column(0).dictionary_encode()
+            codes = part.indices.to_numpy()
+            for code, name in enumerate(part.dictionary.to_pylist()):
+                if name not in sent.value:
+                    continue
+                ids, q = sent.value[name]
+                own = b.take(pa.array(np.flatnonzero(codes == code)))
+                v, node, copies = units(own.column(2)), own.column(1).to_numpy(), own.column(3).to_numpy()
+                links, others = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+                step = max(1, (1 << 22) // len(ids))
+                for i in range(0, len(v), step):
+                    linked = (q @ v[i : i + step].T >= threshold) & (ids[:, None] != node[None, i : i + step])
+                    links += linked @ copies[i : i + step]
+                    others += linked.sum(axis=1)
+                met = others > 0
+                yield pa.RecordBatch.from_arrays([pa.array(ids[met]), pa.array(links[met]), pa.array(others[met])], names=["node", "true_links", "others"])
+
+    true = nodes.select("part", "node", "vec", "copies").mapInArrow(compare, "node long, true_links long, others long")
+    true = true.groupBy("node").agg(F.sum("true_links").alias("true_links"), F.sum("others").alias("others"))
+    share = F.least("true_links", F.coalesce("n_links", F.lit(0))) / F.col("true_links")
+    few = F.col("others") <= KEPT
+    sums = [f for kind in (few, ~few) for f in (F.count_if(kind), F.coalesce(F.sum(F.when(kind, share)), F.lit(0.0)))]
+    return tuple(true.join(counted, "node", "left").agg(*sums).first())
 
-    true = nodes.select("part", "node", "vec", "copies").mapInArrow(compare, "node long, true_links long").groupBy("node").agg(F.sum("true_links").alias("true_links"))
-    found = true.join(counted, "node", "left").agg(F.sum("true_links"), F.sum(F.least("true_links", F.coalesce("n_links", F.lit(0))))).first()
-    return (found[1] or 0) / found[0] if found[0] else 1.0
 
-
-def near_vectors(vectors: DataFrame, threshold: float = 0.93, rounds: int = 2, least_recall: float = 0.98, attempts: int = 3, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
+def _recall(nodes: DataFrame, counted: DataFrame, threshold: float) -> float:
+    """Mean share of an audited vector's links that were found: of vectors with few links or of those in dense groups,
+    whichever is less. The audit goes on until ENOUGH vectors with few links are met, or all or MOST_AUDITED are
+    compared."""
+    count = max(1, nodes.count())
+    done, size, sums = 0, AUDITED, np.zeros(4)
+    while done < min(count, MOST_AUDITED) and sums[0] < ENOUGH:
+        sums += _audit(nodes, counted, threshold, done / count, (done + size) / count)
+        done, size = done + size, min(8 * size, AUDITED_AT_ONCE)
+    recall = min([found / n for n, found in (sums[:2], sums[2:]) if n], default=1.0)
+    log.info("links found: %.4f; audited: %d vectors, %d with few links, %d in dense groups", recall, min(done, count), sums[0], sums[2])
+    return recall
+
+
+def near_vectors(vectors: DataFrame, threshold: float = 0.93, rounds: int = 2, least_recall: float = 0.98, attempts: int = 6, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links`` (other rows of its label at a cosine of ``threshold`` or
     more), ``component_id`` (the smallest id that links reach, itself included) and ``kept`` (it is that one).
 
     Vectors that are null, empty, zero or hold a null or non-finite component, and those without a label, link with
     nothing, nor do vectors of different lengths. Rows with a null id link, but name no component. Other
     columns are not read.
+
+    Each attempt adds to the links of those before it, with twice the orders and one round more. A RuntimeError is
+    raised if fewer than ``least_recall`` of the audited links are found after the last.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<float>").alias("vec"), F.col(label_col).cast("string").alias("label"))
     sound = F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vec", lambda x: x != 0)
@@ -179,13 +228,14 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, rounds: int = 2, l
     nodes = stored(usable.groupBy("part", "vec").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "vectors")
     links = None
     lengths = [r[0] for r in nodes.select(F.size("vec")).distinct().collect()]
-    bits = max(1, int(np.log2(max(2, nodes.count() / 256))))
+    largest = nodes.groupBy("part").count().agg(F.max("count")).first()[0] or 1
+    bits, orders = plan_orders(largest, threshold, least_recall)
     for attempt in range(attempts):
         for dims in lengths:
             own = nodes.filter(F.size("vec") == dims)
-            edges = stored(_sorted_neighbours(own, dims, attempt, threshold, bits), "edges")
+            edges = stored(_sorted_neighbours(own, dims, attempt, threshold, bits, orders << attempt), "edges")
             seen = edges
-            for _ in range(rounds):
+            for _ in range(max(rounds, bits // 4) + attempt):
                 graph = stored(_nearest(edges), "neighbours")
                 edges = stored(graph.unionByName(_descend(graph, own)), "edges")
                 seen = seen.unionByName(edges)
@@ -199,9 +249,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, rounds: int = 2, l
         grouped = stored(rooted, "linked-vectors")
         counted = stored(_count_links(grouped, threshold), "link-counts")
         recall = _recall(nodes, counted, threshold)
-        log.info("links found of %d audited vectors: %.4f", AUDITED, recall)
         if recall >= least_recall:
             break
+    else:
+        raise RuntimeError(f"only {recall:.4f} of the audited links were found in {attempts} attempts, not {least_recall}")
     if links is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     known = grouped.join(counted.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")

@@ -78,6 +78,29 @@ def test_vectors_equal_brute_force(spark):
     assert neighbours.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_a_dense_group_does_not_hide_missed_pairs(spark):
+    rng = np.random.default_rng(2)
+    dense = rng.standard_normal(32) + rng.standard_normal((150, 32)) * 0.01
+    pairs = np.repeat(rng.standard_normal((20, 32)), 2, axis=0) + rng.standard_normal((40, 32)) * 0.01
+    rows = [("p", i, v.tolist(), 1) for i, v in enumerate([*dense, *pairs])]
+    nodes = spark.createDataFrame(rows, "part string, node long, vec array<float>, copies long")
+    counted = lambda pairs_found: spark.createDataFrame([(i, 149) for i in range(150)] + [(150 + i, 1) for i in range(pairs_found)], "node long, n_links long")
+    assert neighbours._recall(nodes, counted(10), 0.93) == 0.25
+    assert neighbours._recall(nodes, counted(40), 0.93) == 1
+
+
+def test_missed_links_fail_the_search(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_sorted_neighbours", lambda nodes, *_: spark.createDataFrame([], neighbours.EDGES))
+    vectors = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0)], "vec_id long, embedding array<float>, label int")
+    with pytest.raises(RuntimeError, match="0.0000 of the audited links"):
+        neighbours.near_vectors(vectors, attempts=1)
+
+
+def test_orders_grow_with_the_table():
+    orders = [neighbours.plan_orders(n, 0.93, 0.98)[1] for n in (1, 1000, 100_000, 16_000_000)]
+    assert orders[0] == orders[1] == neighbours.TABLES < orders[2] < orders[3]
+
+
 def test_preference_pairs_split_at_the_first_difference(spark):
     a, b, c = ("user", "hi"), ("assistant", "yes"), ("assistant", None)
     rows = [(1, [a, b], [a, c]), (2, [a, b], [a, b]), (3, None, [a]), (4, [c, a], [c, a, b]), (5, [b, a], [a, a])]  # made-up turns
