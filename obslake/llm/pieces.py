@@ -5,7 +5,7 @@ one by one, and each distinct word only once. Its substrings up to the longest p
 equi-joined to the piece table; the matches are the edges of the word's lattice. They are grouped by word, and
 a higher-order aggregate folds them into the encoding: for a unigram table the best-scored path (Viterbi), for a
 byte-pair table the merges in order of score, which is how such a model encodes. Characters without a piece
-become byte pieces.
+become byte pieces. The few words of over ``MAX_WORD`` characters or with many spaces are folded one by one by the same rules.
 
 The documents then look their words up. The most frequent words are sent to the tasks, at most
 ``MAX_SENT_WORDS``; documents with other words get those through a join.
@@ -14,6 +14,7 @@ The documents then look their words up. The most frequent words are sent to the
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -28,14 +29,13 @@ from pyspark.sql import functions as F
 
 from obslake.llm.stored import stored
 
-MAX_WORD = 61  # characters; longer words are cut, and no piece crosses a cut
+MAX_WORD = 61  # characters of a word whose cuts fit the bits of a long
 MAX_SENT_WORDS = 300_000
 MAX_COUNTED = 250_000  # words that a task counts before it hands them on
 WORDS_A_TASK = 40_000  # words whose lattices one task builds, some 25 edges of 100 bytes each
-# Where no piece of the table crosses from letters to other characters, a text is cut there too. Both patterns
-# match at most MAX_WORD characters.
-LETTERS = re.compile(r" {2,16}(?:[^\W\d_²]{1,44}|(?:[^\w \n\t]|[_²]){1,44})| ?[^\W\d_²]{1,60}| ?(?:[^\w \n\t]|[_²]){1,60}| {1,16}|(?s:.)")
-SPACED = re.compile(r" {2,16}[^ \n]{1,44}| ?[^ \n]{1,60}| {1,16}|\n")
+# Where no piece of the table crosses from letters to other characters, a text is cut there too.
+LETTERS = re.compile(r" *(?:[^\W\d_²]+|(?:[^\w \n\t]|[_²])+)| +|(?s:.)")
+SPACED = re.compile(r" *[^ \n]+| +|\n")
 
 
 class PieceTable:
@@ -116,6 +116,59 @@ def encode_words(words: DataFrame, pieces: DataFrame, longest: int, first_byte:
     return lattice.withColumn("cuts", F.expr(FOLDS[rule])).select(*words.columns, ids.alias("ids"))
 
 
+def merge_ends(word: str, scores: dict[str, float]) -> list[int]:
+    """End of the piece that starts at each character, 0 where none starts: neighbours are merged, best score first,
+    leftmost first among equals."""
+    ends, before, heap = list(range(1, len(word) + 1)), list(range(-1, len(word))), []
+
+    def offer(a: int, b: int) -> None:
+        if a >= 0 and b < len(word) and (score := scores.get(word[a : ends[b]])) is not None:
+            heapq.heappush(heap, (-score, a, b, ends[b]))
+
+    for b in range(1, len(word)):
+        offer(b - 1, b)
+    while heap:
+        _, a, b, end = heapq.heappop(heap)
+        if ends[a] == b and ends[b] == end:
+            ends[a], ends[b], before[end] = end, 0, a
+            offer(before[a], a)
+            offer(a, end)
+    return ends
+
+
+def best_path_ends(word: str, scores: dict[str, float]) -> list[int]:
+    """As ``merge_ends``, for the pieces with the largest sum of scores."""
+    longest = max(map(len, scores))
+    costs, starts = [0.0], [0]
+    for end in range(1, len(word) + 1):
+        options = ((costs[a] + (NO_PIECE if score is None else -score), a) for a in range(max(0, end - longest), end) if (score := scores.get(word[a:end])) is not None or a == end - 1)
+        cost, start = min(options)
+        costs.append(cost)
+        starts.append(start)
+    ends, end = [0] * len(word), len(word)
+    while end:
+        ends[starts[end]] = end
+        end = starts[end]
+    return ends
+
+
+def _encode_long_words(words: DataFrame, table: PieceTable, rule: str) -> DataFrame:
+    """As ``encode_words``, for words (``word``, ``n``) of any length."""
+    sent = words.sparkSession.sparkContext.broadcast(({p: s for p, _, s in table.rows}, {p: i for p, i, _ in table.rows}))
+    fold, first_byte = {"merges": merge_ends, "best_path": best_path_ends}[rule], table.first_byte
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            scores, number = sent.value
+            found = []
+            for word in b.column(0).to_pylist():
+                parts = (word[a:end] for a, end in enumerate(fold(word, scores)) if end)
+                found.append([i for p in parts for i in ([number[p]] if p in number else [first_byte + c for c in p.encode()])])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, pa.list_(pa.int32()))], names=["word", "n", "ids"])
+
+    return words.select("word", "n").mapInArrow(run, "word string, n long, ids array<int>")
+
+
 def _count_words(rows: DataFrame, pattern: re.Pattern) -> DataFrame:
     """Distinct words of all texts with their number, counted within tasks before the shuffle."""
 
@@ -206,8 +259,11 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
     pattern = table.pattern
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("key", F.expr(ROW_KEY.format(id="doc_id", text="text")))
     counted = stored(_count_words(rows, pattern), "words")
-    dealt = counted.repartition(counted.count() // WORDS_A_TASK + sc.defaultParallelism, "word")
-    encoded = stored(encode_words(dealt, F.broadcast(table.frame(spark)), table.longest, table.first_byte, rule), "encoded-words")
+    # Pieces of many spaces have equal scores: which of them merge depends on the merges before, not on one pass.
+    short = (F.char_length("word") <= MAX_WORD) & ~F.col("word").startswith(" " * 16)
+    dealt = counted.filter(short).repartition(counted.count() // WORDS_A_TASK + sc.defaultParallelism, "word")
+    encoded = encode_words(dealt, F.broadcast(table.frame(spark)), table.longest, table.first_byte, rule)
+    encoded = stored(encoded.unionByName(_encode_long_words(counted.filter(~short), table, rule)), "encoded-words")
     frequent = encoded.orderBy(F.desc("n"), "word").limit(max_sent_words).select("word", F.expr(CODE).alias("code")).toArrow()
     known, bytes_of = sc.broadcast(_from_codes(frequent.column("code").to_pylist(), table.bytes_of)), sc.broadcast(table.bytes_of)
     everything_sent = frequent.num_rows < max_sent_words

@@ -142,6 +142,21 @@ def test_a_text_that_decodes_otherwise_is_told():
     assert same.to_pylist() == [True, False] and digests[1].as_py() == hashlib.sha256(b"b").hexdigest()
 
 
+def test_long_words_are_encoded_whole(spark):
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    texts = ["-" * 75, "=-" * 50 + "x", "information" * 12, "中文的一是不了在人有" * 20, " " * 19 + "word", "a" + " " * 90, "😀" * 70]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pieces.encode(docs, model_file, with_decoded=True).orderBy("doc_id").collect()
+    assert [r.ids for r in found] == [model.encode(t) for t in texts] and all(r.same_text for r in found)
+
+
+def test_long_words_follow_the_best_path():
+    scores = {"a": -1.0, "b": -1.5, "ab": -2.0, "ba": -0.5, "abab": -4.0}
+    parts = lambda word: [word[a:end] for a, end in enumerate(pieces.best_path_ends(word, scores)) if end]
+    assert [parts(w) for w in ("abab", "aba", "b", "abcab")] == [["a", "ba", "b"], ["a", "ba"], ["b"], ["ab", "c", "ab"]]
+
+
 def test_best_path_has_the_largest_score(spark):
     table = [("a", 10, -1.0), ("b", 11, -1.5), ("ab", 12, -2.0), ("ba", 13, -0.5), ("abab", 14, -4.0)]
     words = ["abab", "aba", "b", "abcab"]
