@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.llm import decontaminate, neighbours, pieces, quality, repeats, simhash, toxicity, urls, warc
+from obslake.llm import decontaminate, manifest, neighbours, pieces, quality, repeats, simhash, toxicity, urls, warc
 from obslake.session import run_folder
 
 
@@ -90,3 +90,22 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with its near duplicates of the same label: their number, and the one that stays for all."""
     return neighbours.near_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's leaf in the Merkle manifest of the table, its proof, and whether the proof still holds when the
+    line breaks of every other text (by the CRC-32 of its id) are taken away."""
+    docs = _table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    digest = manifest.record_digest([F.col(c) for c in fields])
+    tampered = manifest.record_digest([*[F.col(c) for c in fields[:-1]], F.replace("text", F.lit("\n"), F.lit(""))])
+    touched = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.col("text").contains("\n")
+    listed = manifest.manifest(docs, digest, "source", "doc_id", {"doc_id": F.col("doc_id"), "tampered": F.when(touched, tampered)})
+    return listed.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        manifest.fold(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
