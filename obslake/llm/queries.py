@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.llm import decontaminate, manifest, neighbours, pieces, quality, repeats, simhash, toxicity, urls, warc
+from obslake.llm import decontaminate, manifest, neighbours, packing, pieces, quality, repeats, simhash, toxicity, urls, warc
 from obslake.session import run_folder
 
 
@@ -109,3 +109,9 @@ def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
         manifest.fold(F.coalesce("tampered", "leaf"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as training sequences of 2,048 tokens: the pieces of each sequence, with checksums of their ids."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(_table(spark, tables_dir, "documents"), model, size=2048, end_id=1, with_ids=False)
