@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.llm import decontaminate, manifest, neighbours, packing, pieces, quality, repeats, simhash, toxicity, urls, warc
+from obslake.llm import decontaminate, manifest, neighbours, packing, pieces, quality, repeats, simhash, toxicity, urls, warc, whitening
 from obslake.session import run_folder
 
 
@@ -115,3 +115,10 @@ def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as training sequences of 2,048 tokens: the pieces of each sequence, with checksums of their ids."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(_table(spark, tables_dir, "documents"), model, size=2048, end_id=1, with_ids=False)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All usable vectors, as fixed-point numbers in 64ths, whitened to their 32 leading components."""
+    table = _table(spark, tables_dir, "embeddings").filter(whitening.usable("embedding"))
+    fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    return whitening.whiten(table.select("vec_id", fixed.alias("fixed")), "fixed", "vec_id", count=32)
