@@ -120,5 +120,5 @@ def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All usable vectors, as fixed-point numbers in 64ths, whitened to their 32 leading components."""
     table = _table(spark, tables_dir, "embeddings").filter(whitening.usable("embedding"))
-    fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    fixed = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 64), F.lit(1_000_000).cast("long")))
     return whitening.whiten(table.select("vec_id", fixed.alias("fixed")), "fixed", "vec_id", count=32)
