@@ -7,7 +7,7 @@ a higher-order aggregate folds them into the encoding: for a unigram table the b
 byte-pair table the merges in order of score, which is how such a model encodes. Characters without a piece
 become byte pieces. The few words of over ``MAX_WORD`` characters or with many spaces are folded one by one by the same rules.
 
-The documents then look their words up. The most frequent words are sent to the tasks, at most
+The documents then look their words up. The most frequent words of a sample are sent to the tasks, at most
 ``MAX_SENT_WORDS``; documents with other words get those through a join.
 """
 
@@ -31,7 +31,7 @@ from obslake.llm.stored import stored
 
 MAX_WORD = 61  # characters of a word whose cuts fit the bits of a long
 MAX_SENT_WORDS = 300_000
-MAX_COUNTED = 250_000  # words that a task counts before it hands them on
+SAMPLED_DOCS = 20_000  # documents, about, whose most frequent words are sent to the tasks
 WORDS_A_TASK = 40_000  # words whose lattices one task builds, some 25 edges of 100 bytes each
 # Where no piece of the table crosses from letters to other characters, a text is cut there too.
 LETTERS = re.compile(r" *(?:[^\W\d_²]+|(?:[^\w \n\t]|[_²])+)| +|(?s:.)")
@@ -152,94 +152,91 @@ def best_path_ends(word: str, scores: dict[str, float]) -> list[int]:
     return ends
 
 
-def _encode_long_words(words: DataFrame, table: PieceTable, rule: str) -> DataFrame:
-    """As ``encode_words``, for words (``word``, ``n``) of any length."""
-    sent = words.sparkSession.sparkContext.broadcast(({p: s for p, _, s in table.rows}, {p: i for p, i, _ in table.rows}))
-    fold, first_byte = {"merges": merge_ends, "best_path": best_path_ends}[rule], table.first_byte
+def is_long(word: str) -> bool:
+    """Whether a word is folded by itself. Pieces of many spaces have equal scores: which of them merge depends on the
+    merges before, not on one pass."""
+    return len(word) > MAX_WORD or word.startswith(" " * 16)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            scores, number = sent.value
-            found = []
-            for word in b.column(0).to_pylist():
-                parts = (word[a:end] for a, end in enumerate(fold(word, scores)) if end)
-                found.append([i for p in parts for i in ([number[p]] if p in number else [first_byte + c for c in p.encode()])])
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(found, pa.list_(pa.int32()))], names=["word", "n", "ids"])
-
-    return words.select("word", "n").mapInArrow(run, "word string, n long, ids array<int>")
 
-
-def _count_words(rows: DataFrame, pattern: re.Pattern) -> DataFrame:
-    """Distinct words of all texts with their number, counted within tasks before the shuffle."""
+def _counted_words(texts: DataFrame, pattern: re.Pattern) -> DataFrame:
+    """Distinct words of column ``text`` with their number, counted within tasks before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
-
-        def out():
-            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
-
         for b in batches:
             for text in b.column(0).to_pylist():
-                if text:
-                    seen.update(words_of(text, pattern))
-                if len(seen) > MAX_COUNTED:
-                    yield out()
-                    seen.clear()
-        yield out()
-
-    return rows.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class WordIds:
-    """Piece ids of many words in one flat array, with each word's place and length in it."""
-
-    def __init__(self, words: list[str], sizes: np.ndarray, ids: np.ndarray):
-        self.number = {w: i for i, w in enumerate(words)}
-        self.sizes = sizes.astype(np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.ids = ids.astype(np.int32)
-
-    def of(self, texts: list[str | None], pattern: re.Pattern, others: WordIds | None) -> pa.Array:
-        """Piece ids of whole texts, whose words are among these or ``others``."""
-        number, extra, sizes, starts, ids = self.number, {}, self.sizes, self.starts, self.ids
-        if others is not None:
-            extra = {w: i + len(sizes) for w, i in others.number.items()}
-            sizes, starts, ids = (np.concatenate(p) for p in ((sizes, others.sizes), (starts, others.starts + len(ids)), (ids, others.ids)))
-        out = []
-        for text in texts:
-            at = np.array([number[w] if w in number else extra[w] for w in words_of(text, pattern)] if text else [], np.int64)
-            size = sizes[at]
-            out.append(ids[np.repeat(starts[at] - np.cumsum(size) + size, size) + np.arange(size.sum())])
-        ends = np.cumsum([0, *map(len, out)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *out]), mask=pa.array([t is None for t in texts], pa.bool_()))
-
-
-# A word's ids as a string of three bytes each. They stand for the word too: its pieces joined are the word.
+                seen.update(words_of(text, pattern))
+        words = [w for w in seen if not is_long(w)]
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([seen[w] for w in words], pa.int64())], names=["word", "n"])
+
+    return texts.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+class WordIds(dict):
+    """Words with their piece ids, as bytes of 32-bit integers. Words that are not listed are looked up in ``others``,
+    and long ones are folded when they are met."""
+
+    def __init__(self, codes: list[bytes], table: PieceTable, rule: str):
+        self.fold = {"merges": merge_ends, "best_path": best_path_ends}[rule]
+        self.scores, self.number, self.first_byte = {p: s for p, _, s in table.rows}, {p: i for p, i, _ in table.rows}, table.first_byte
+        self.pattern, self.bytes_of = table.pattern, pa.array(table.bytes_of, pa.binary())
+        self.others: dict[str, bytes] = {}
+        self.update(self.from_codes(codes))
+
+    def __reduce__(self):
+        return _restored, (dict(self), self.__dict__)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.others.get(word)
+        if ids is None:
+            parts = (word[a:end] for a, end in enumerate(self.fold(word, self.scores)) if end)
+            found = [i for p in parts for i in ([self.number[p]] if p in self.number else [self.first_byte + c for c in p.encode()])]
+            ids = self.others[word] = np.array(found, np.int32).tobytes()
+        return ids
+
+    def decoded(self, ids: np.ndarray) -> tuple[memoryview, np.ndarray]:
+        """The pieces of ids, joined, and where each of them begins and the last one ends."""
+        found = self.bytes_of.take(pa.array(ids))
+        _, ends, data = found.buffers()
+        return memoryview(data or b""), np.frombuffer(ends, np.int32, len(ids) + 1) if len(ids) else np.zeros(1, np.int32)
+
+    def from_codes(self, codes: list[bytes]) -> dict[str, bytes]:
+        """Words of codes with their ids; a code stands for the word, whose pieces joined are the word."""
+        ids = (np.frombuffer(b"".join(codes), np.uint8).reshape(-1, 3) @ np.array([65536, 256, 1])).astype(np.int32)
+        text, starts = self.decoded(ids)
+        raw, text, ends = ids.tobytes(), bytes(text), np.cumsum([0, *(len(c) // 3 for c in codes)])
+        cuts, at = starts[ends].tolist(), (4 * ends).tolist()
+        return {text[c:d].decode(): raw[a:b] for c, d, a, b in zip(cuts, cuts[1:], at, at[1:])}
+
+    def of(self, texts: list[str | None]) -> pa.Array:
+        """Piece ids of whole texts."""
+        found = [b"".join(map(self.__getitem__, words_of(t, self.pattern))) if t else b"" for t in texts]
+        ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), np.int32), mask=pa.array([t is None for t in texts], pa.bool_()))
+
+    def texts_of(self, ids: pa.Array) -> list[bytes | None]:
+        """UTF-8 texts of documents' piece ids, without the space that was put before each."""
+        flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+        text, starts = self.decoded(flat)
+        cuts = starts[ends].tolist()
+        return [bytes(text[a + 1 : b]) if there else None for a, b, there in zip(cuts, cuts[1:], ids.is_valid().to_pylist())]
+
+
+def _restored(words: dict[str, bytes], parts: dict) -> WordIds:
+    ids = WordIds.__new__(WordIds)
+    ids.__dict__.update(parts)
+    ids.update(words)
+    return ids
+
+
+# A word's ids as a string of three bytes each.
 CODE = "unhex(array_join(transform(ids, i -> lpad(hex(i), 6, '0')), ''))"
 
 
-def _from_codes(codes: list[bytes], bytes_of: list[bytes]) -> WordIds:
-    sizes = np.array([len(c) // 3 for c in codes], np.int64)
-    ids = np.frombuffer(b"".join(codes), np.uint8).reshape(-1, 3) @ np.array([65536, 256, 1])
-    each, ends = ids.tolist(), np.cumsum(sizes).tolist()
-    words = [b"".join(map(bytes_of.__getitem__, each[end - size : end])).decode() for end, size in zip(ends, sizes.tolist())]
-    return WordIds(words, sizes, ids)
-
-
-def _text_of(ids: np.ndarray, bytes_of: list[bytes]) -> bytes:
-    """UTF-8 text of a document's piece ids, without the space that was put before it."""
-    return b"".join(map(bytes_of.__getitem__, ids.tolist()))[1:]
-
-
-def _decoded(ids: pa.Array, texts: list[str | None], bytes_of: list[bytes]) -> list[pa.Array]:
+def _decoded(found: list[bytes | None], texts: list[str | None]) -> list[pa.Array]:
     """Digests of the decoded texts, and whether each equals its text."""
-    flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-    digests, same = [], []
-    for text, start, end in zip(texts, ends, ends[1:]):
-        raw = None if text is None else _text_of(flat[start:end], bytes_of)
-        digests.append(None if raw is None else hashlib.sha256(raw).hexdigest())
-        same.append(raw is None or raw == text.encode())
-    return [pa.array(digests, pa.string()), pa.array(same, pa.bool_())]
+    digests = [None if raw is None else hashlib.sha256(raw).hexdigest() for raw in found]
+    return [pa.array(digests, pa.string()), pa.array([raw is None or raw == text.encode() for raw, text in zip(found, texts)], pa.bool_())]
 
 
 # Rows meet their other words by id and ten bits of the text's hash, so that a repeated id doesn't gather many texts.
@@ -247,31 +244,30 @@ def _decoded(ids: pa.Array, texts: list[str | None], bytes_of: list[bytes]) -> l
 ROW_KEY = "shiftleft(coalesce(try_cast({id} as bigint), xxhash64({id}, {text})), 10) | (xxhash64({text}) & 1023)"
 
 
-def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", rule: str = "merges", max_sent_words: int = MAX_SENT_WORDS, with_decoded: bool = False) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", rule: str = "merges", max_sent_words: int = MAX_SENT_WORDS, sampled_docs: int = SAMPLED_DOCS, with_decoded: bool = False) -> DataFrame:
     """One row per input row: ``doc_id`` and ``ids``, the piece ids of its whole text. With ``with_decoded`` the ids
     are decoded again: ``decoded_sha256`` is the digest of the text they give, ``same_text`` whether it is the row's.
 
     A null text has null ids, an empty one none. ``decode`` gives back the text exactly. Repeated rows come
-    back repeated; other columns are not read.
+    back repeated; other columns are not read. ``max_sent_words`` and ``sampled_docs`` only say which words are sent to
+    the tasks; the ids don't depend on them.
     """
     spark, sc = docs.sparkSession, docs.sparkSession.sparkContext
     table = PieceTable(model_file)
-    pattern = table.pattern
+    pattern, pieces = table.pattern, F.broadcast(table.frame(spark))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("key", F.expr(ROW_KEY.format(id="doc_id", text="text")))
-    counted = stored(_count_words(rows, pattern), "words")
-    # Pieces of many spaces have equal scores: which of them merge depends on the merges before, not on one pass.
-    short = (F.char_length("word") <= MAX_WORD) & ~F.col("word").startswith(" " * 16)
-    dealt = counted.filter(short).repartition(counted.count() // WORDS_A_TASK + sc.defaultParallelism, "word")
-    encoded = encode_words(dealt, F.broadcast(table.frame(spark)), table.longest, table.first_byte, rule)
-    encoded = stored(encoded.unionByName(_encode_long_words(counted.filter(~short), table, rule)), "encoded-words")
-    frequent = encoded.orderBy(F.desc("n"), "word").limit(max_sent_words).select("word", F.expr(CODE).alias("code")).toArrow()
-    known, bytes_of = sc.broadcast(_from_codes(frequent.column("code").to_pylist(), table.bytes_of)), sc.broadcast(table.bytes_of)
-    everything_sent = frequent.num_rows < max_sent_words
+    every = rows.count() // max(1, sampled_docs) + 1
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).filter("text <> ''")
+    counted = stored(_counted_words(sample, pattern), "sampled-words")
+    frequent = counted.orderBy(F.desc("n"), "word").limit(max_sent_words).select("word")
+    tasks = min(max_sent_words, counted.count()) // WORDS_A_TASK + sc.defaultParallelism
+    sent = encode_words(frequent.repartition(tasks, "word"), pieces, table.longest, table.first_byte, rule).select(F.expr(CODE).alias("code")).toArrow()
+    known = sc.broadcast(WordIds(sent.column("code").to_pylist(), table, rule))
 
     def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = known.value.number
         for b in batches:
-            found = [list(set(words_of(t, pattern)).difference(number)) if t else [] for t in b.column(1).to_pylist()]
+            listed = known.value
+            found = [[w for w in set(words_of(t, pattern)) if w not in listed and not is_long(w)] if t else [] for t in b.column(1).to_pylist()]
             keys = np.repeat(b.column(0).to_numpy(), list(map(len, found)))
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([w for f in found for w in f], pa.string())], names=["key", "word"])
 
@@ -281,30 +277,35 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
             packed = [None if t is None else press(t) for t in b.column(2).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(packed, pa.binary())], names=["doc_id", "key", "packed"])
 
-    def out(doc_ids: pa.Array, texts: list[str | None], others: WordIds | None) -> pa.RecordBatch:
-        ids = known.value.of(texts, pattern, others)
-        return pa.RecordBatch.from_arrays([doc_ids, ids, *(_decoded(ids, texts, bytes_of.value) if with_decoded else [])], names=names)
+    def out(doc_ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
+        ids = known.value.of(texts)
+        return pa.RecordBatch.from_arrays([doc_ids, ids, *(_decoded(known.value.texts_of(ids), texts) if with_decoded else [])], names=names)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield out(b.column(0), b.column(1).to_pylist(), None)
+            known.value.others = {}
+            yield out(b.column(0), b.column(1).to_pylist())
 
     def assemble_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for b in batches:
             texts = [None if t is None else unpack(t).decode() for t in b.column(1).to_pylist()]
-            others = _from_codes(b.column(2).flatten().unique().to_pylist(), bytes_of.value)
-            yield out(b.column(0), texts, others)
+            known.value.others = known.value.from_codes(b.column(2).flatten().unique().to_pylist())
+            yield out(b.column(0), texts)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     result = f"doc_id {kind}, ids array<int>" + ", decoded_sha256 string, same_text boolean" * with_decoded
     names = ["doc_id", "ids", *["decoded_sha256", "same_text"] * with_decoded]
-    if everything_sent:
+    if every == 1 and sent.num_rows < max_sent_words:  # all words of all texts are sent
         return rows.select("doc_id", "text").mapInArrow(assemble, result)
+    # As many rare words as the sample has for each text, WORDS_A_TASK of them in a task.
+    rare = counted.filter("n = 1").count() * every
+    met = stored(rows.select("key", "text").mapInArrow(other_words, "key long, word string"), "other-words").repartition(rare // WORDS_A_TASK + sc.defaultParallelism, "word")
+    # Both sides of the join use both columns, so that Spark shuffles the table once for the two.
+    distinct = met.groupBy("word").agg(F.min("key").alias("first_key"))
+    encoded = encode_words(distinct.filter("first_key is not null"), pieces, table.longest, table.first_byte, rule)
     others = (
-        rows.select("key", "text")
-        .mapInArrow(other_words, "key long, word string")
-        .join(encoded.select("word", F.expr(CODE).alias("code")), "word")
+        met.join(encoded.select("word", F.expr(CODE).alias("code")), "word")
         .select("key", "code")
         .repartition("key")  # as short rows; lists built before the shuffle would be longer
         .groupBy("key")
@@ -321,6 +322,6 @@ def decode(encoded: DataFrame, model_file: str, ids_col: str = "ids") -> DataFra
 
     @F.pandas_udf("string")
     def text_of(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: None if i is None else _text_of(i, sent.value).decode())
+        return ids.map(lambda i: None if i is None else b"".join(map(sent.value.__getitem__, i.tolist()))[1:].decode())
 
     return encoded.withColumn("decoded", text_of(ids_col))
