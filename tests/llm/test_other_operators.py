@@ -116,7 +116,7 @@ def test_preference_pairs_split_at_the_first_difference(spark):
             assert [p.mask for p in rest] == [int(t[0] == "assistant") for t in whole[r.shared_turns :]]
 
 
-@pytest.mark.parametrize("sent", [3, 1000])
+@pytest.mark.parametrize("sent", [3, 1000])  # with 3, most words reach their texts through a join
 def test_pieces_equal_the_library_and_decode_exactly(spark, sent):
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -137,9 +137,8 @@ def test_encoded_texts_are_decoded_again(spark, sent):
 
 
 def test_a_text_that_decodes_otherwise_is_told():
-    ids = pa.array([[0, 1], [0, 2]], pa.list_(pa.int32()))
-    digests, same = pieces._decoded(ids, ["a", "a"], [b" ", b"a", b"b"])
-    assert same.to_pylist() == [True, False] and digests[1].as_py() == hashlib.sha256(b"b").hexdigest()
+    digests, same = pieces._decoded([b"a", b"b", None], ["a", "a", None])
+    assert same.to_pylist() == [True, False, True] and digests[1].as_py() == hashlib.sha256(b"b").hexdigest()
 
 
 def test_long_words_are_encoded_whole(spark):
