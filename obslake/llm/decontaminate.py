@@ -211,7 +211,7 @@ def match_items(
                 [b.column(0), pa.array(n, pa.int64()), pa.array(h, pa.int64()), pa.array(i, pa.list_(pa.string())), pa.array(c, pa.string()), pa.array(d, pa.bool_()), b.column(2)], names=names
             )
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.struct(F.lit(0).alias("_"), *carried).alias("carried"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.struct(*(carried or [F.lit(0).alias("_")])).alias("carried"))
     own = T.StructType([rows.schema["doc_id"]]).add("n_words", "long").add("n_hit", "long").add("item_ids", T.ArrayType(T.StringType())).add("clean_text", "string").add("dropped", "boolean")
     result = rows.mapInArrow(run, own.add(rows.schema["carried"]))
     return result if carried else result.drop("carried")

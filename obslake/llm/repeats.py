@@ -119,9 +119,9 @@ def _same_text(left: str, right: str):
 
 
 def _variant_strings(rows: DataFrame, variants: DataFrame, length: int) -> DataFrame:
-    """Digest (``cut``) of every string of the variants, with ``place``: variant * 1024 + offset, or null for
-    strings already known to be repeated, which are listed for the others' sake."""
-    wanted = variants.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("variant", "start", "strings", "copied")).alias("variants"))
+    """Digest (``cut``) and ``trigger`` of every string of the variants, with its ``variant`` and ``offset`` there, both
+    null for strings already known to be repeated, which are listed for the others' sake."""
+    wanted = variants.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("variant", "start", "strings", "copied", "trigger")).alias("variants"))
     joined = rows.alias("r").join(wanted.alias("w"), _same_text("r", "w")).select("r.text", "w.variants")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,10 +132,12 @@ def _variant_strings(rows: DataFrame, variants: DataFrame, length: int) -> DataF
                 for v in listed:
                     at, count = v["start"], v["strings"]
                     cuts = np.fromiter((digest(view[i : i + length]) for i in range(at, at + count)), np.uint64, count)
-                    place = pa.nulls(count, pa.int64()) if v["copied"] else pa.array(v["variant"] * 1024 + np.arange(count))
-                    yield pa.RecordBatch.from_arrays([pa.array(cuts.view(np.int64)), place], names=["cut", "place"])
+                    known = np.full(count, v["copied"])
+                    columns = [cuts.view(np.int64), np.full(count, v["trigger"], np.int64)]
+                    places = [np.full(count, v["variant"], np.int64), np.arange(count, dtype=np.int32)]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *(pa.array(p, mask=known) for p in places)], names=["cut", "trigger", "variant", "offset"])
 
-    return joined.mapInArrow(run, "cut long, place long")
+    return joined.mapInArrow(run, "cut long, trigger long, variant long, offset int")
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,15 +154,15 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     )
     same_before, same_after = F.col("before").eqNullSafe(F.col("phrase")), F.col("after").eqNullSafe(F.col("phrase"))
     found = stored(
-        seen.select("doc_id", "text_hash", "starts", "strings", (same_before | same_after | (F.size("starts") > 1)).alias("copied"), (F.col("varied") & ~same_before).alias("listed"))
+        seen.select("doc_id", "text_hash", "starts", "strings", "trigger", (same_before | same_after | (F.size("starts") > 1)).alias("copied"), (F.col("varied") & ~same_before).alias("listed"))
         .filter("copied or listed")
         .withColumn("variant", F.monotonically_increasing_id()),
         "repeated-phrases",
     )
     variants = found.filter("listed").withColumn("start", F.get("starts", F.lit(0)))
-    met = Window.partitionBy("cut")
-    places = _variant_strings(rows, variants, length).withColumn("n", F.count(F.lit(1)).over(met)).filter("n > 1 and place is not null")
-    single = places.groupBy(F.shiftright("place", 10).alias("_variant")).agg(F.collect_list(F.col("place").bitwiseAND(F.lit(1023))).alias("offsets"))
+    met = Window.partitionBy("cut", "trigger")  # which equal strings have in common
+    places = _variant_strings(rows, variants, length).withColumn("n", F.count(F.lit(1)).over(met)).filter("n > 1 and variant is not null")
+    single = places.groupBy(F.col("variant").alias("_variant")).agg(F.collect_list("offset").alias("offsets"))
     parts = variants.join(single, F.col("variant") == F.col("_variant")).select(
         "doc_id", "text_hash", F.transform("offsets", lambda o: F.struct((F.col("start") + o).alias("from"), (F.col("start") + o + length).alias("to"))).alias("spans")
     )
@@ -194,7 +196,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     lose what they share. Columns named in ``carried`` come along in a struct ``carried``; others are not read.
     """
     spans = repeated_spans(docs, length, id_col, text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"), F.struct(F.lit(0).alias("_"), *carried).alias("carried"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"), F.struct(*(carried or [F.lit(0).alias("_")])).alias("carried"))
     joined = rows.alias("r").join(spans.alias("s"), _same_text("r", "s"), "left").select("r.doc_id", "r.text", F.expr("transform(s.spans, x -> x.from)").alias("starts"), F.expr("transform(s.spans, x -> x.to)").alias("ends"), "r.carried")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,15 +50,16 @@ def simhash(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """One row per input row: ``doc_id`` and its ``fingerprint`` as a long; a null text has no words."""
+    """One row per input row: ``doc_id``, ``text_hash`` (Spark's xxhash64 of the text) and its ``fingerprint`` as a
+    long; a null text has no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            prints = [simhash(t, shingle) if t else 0 for t in b.column(1).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(prints, pa.int64())], names=["doc_id", "fingerprint"])
+            prints = [simhash(t, shingle) if t else 0 for t in b.column(2).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(prints, pa.int64())], names=["doc_id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, T.StructType([rows.schema["doc_id"], T.StructField("fingerprint", T.LongType())]))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields[:2], T.StructField("fingerprint", T.LongType())]))
 
 
 def block_masks(blocks: int, keep: int) -> list[int]:
@@ -151,7 +152,7 @@ def close_links(distinct: DataFrame, max_bits: int = 3, blocks: int = 5, pivot_c
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """One row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
+    """One row per input row: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` and ``text_hash``.
 
     ``component_id`` is the smallest id among the documents reachable through links of at most ``max_bits``
     differing bits, itself included. Null and empty texts share fingerprint zero. A row whose id is null
@@ -165,12 +166,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = stored(grouped, "fingerprint-groups")
     names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = stored(grouped.join(names, "root").select(F.col("fingerprint").alias("_print"), "component_id"), "fingerprint-names")
-    return prints.join(named, F.col("fingerprint") == F.col("_print")).select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(named, F.col("fingerprint") == F.col("_print")).select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
-def keep_first(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that name their group in ``groups`` (from ``near_duplicates``): one document of
-    each. A row repeated under the same id stays once; rows without an id stay, as no group can name them."""
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.join(kept, F.col(id_col) == F.col("_kept")).drop("_kept").dropDuplicates([id_col])
-    return named.unionByName(docs.filter(F.col(id_col).isNull()))
+def keep_first(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that name their group in ``groups`` (from ``near_duplicates``): one document of each.
+
+    Different texts under one id are judged each for itself; if that id names the group of several, all of those stay.
+    Rows equal in id and text stay once, and rows without an id stay, as no group can name them.
+    """
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("id"), "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    named = rows.join(kept, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
+    return named.select("row.*").unionByName(docs.filter(F.col(id_col).isNull()))

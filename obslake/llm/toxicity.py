@@ -23,8 +23,9 @@ SENTENCE_END = re.compile(r"[.!?\n]+")
 EDGE = " \t\r\v\f,;:|\"'()[]{}<>*#%&$!?.-_"
 STEMS = range(4, 9)
 CACHE = 500_000
-# Sentences with lower log-odds (a chance of 1 %) count as clean, or length alone would make a text toxic.
-DOUBT = math.log(0.01 / 0.99)
+# Sentences with a chance of 1 % or less count, but all of a text's together for 10 % at most, or length alone would make
+# it toxic.
+FAINT, FAINT_TOGETHER = 0.01, 0.1
 
 
 def word_features(word: str) -> list[str]:
@@ -59,13 +60,16 @@ class SentenceModel:
 
     def judge(self, text: str | None, threshold: float = 0.3) -> tuple[float, list[str]]:
         """Score of a document, and its sentences that reach ``threshold`` alone."""
-        clean, found = 0.0, []  # clean: log of the probability that no sentence is toxic
+        strong, faint, found = 0.0, 0.0, []  # minus the log of the probability that no such sentence is toxic
         for s, z in self.sentences(text or ""):
-            if z > DOUBT:
-                clean -= math.log1p(math.exp(min(z, 50.0)))
+            doubt = math.log1p(math.exp(min(z, 50.0)))
+            if doubt > FAINT:
+                strong += doubt
+            else:
+                faint += doubt
             if z >= math.log(threshold / (1 - threshold)):
                 found.append(s.strip())
-        return -math.expm1(clean), found
+        return -math.expm1(-strong - FAINT_TOGETHER * -math.expm1(-faint / FAINT_TOGETHER)), found
 
 
 def train(texts: list[str], toxic: np.ndarray, rounds: int = 120, min_docs: int = 10, rate: float = 0.1, sparsity: float = 2e-4) -> SentenceModel:

@@ -1,6 +1,7 @@
 """Operators over documents against brute-force versions, on small texts made up for the tests."""
 
 import hashlib
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -197,3 +198,28 @@ def test_toxic_rows_go_and_columns_stay(spark):
     docs = frame(spark, [(1, "fine"), (2, "you grunk"), (None, None), (4, "")])
     kept = toxicity.without_toxic(docs, model)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, None, 4}
+
+
+def test_different_texts_under_one_id_are_judged_each(spark):
+    a, b = "one two three four five six seven", "red green blue black white grey brown"
+    docs = spark.createDataFrame([(1, b, 0), (2, a, 0), (2, b, 1), (3, a, 2), (2, a, 3), (None, a, 4)], "doc_id long, text string, _kept int")
+    left = simhash.keep_first(docs, simhash.near_duplicates(docs))
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, a), (1, b), (2, a)]
+    assert left.columns == docs.columns
+
+
+def test_long_strings_and_clashing_columns(spark):
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    shared = word(4000)
+    rows = [(1, word(50) + shared + word(700), 5), (2, word(900) + shared, 6), (3, word(5000), 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _ int")
+    found = repeats.remove_repeats(docs, length=3000, carried=("_",)).orderBy("doc_id").collect()
+    assert [r.n_removed for r in found] == [4000, 4000, 0] and [r.carried["_"] for r in found] == [5, 6, 7]
+
+
+def test_many_faint_sentences_count_but_length_alone_does_not():
+    model = toxicity.SentenceModel(-7.0, {"rude$": 2.0})
+    plain, rude, longer = (model.judge(t)[0] for t in ("Plain words. " * 10, "So rude. " * 10, "Plain words. " * 100_000))
+    assert 0 < plain < rude < longer < 0.1
+    assert plain == pytest.approx(1 - (1 - 1 / (1 + math.exp(7))) ** 10, rel=0.1)
