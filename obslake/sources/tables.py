@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obslake.functions.json import parse_whole
+from obslake.session import run_folder
 from obslake.sources.files import path_exists
 from obslake.weather import CATALOG_JSON_SCHEMA, PAYLOADS_SCHEMA
 
@@ -146,3 +147,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     text when declared as text) and lets an empty table be read with all its columns.
     """
     return scan_parquet_tree(spark, path, schema)
+
+
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new run folder and read back, for steps that use it several times: it is computed once,
+    and a lost executor repeats only its own tasks."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
