@@ -25,8 +25,8 @@ RAIN_PAST_S = 6 * HOUR_S
 PRESSURE_PAST_S = 3 * HOUR_S
 
 KEPT = ["place_id", "timestamp", "temp", "pressure", "humidity", "cloud_cover", "wind_speed", "rain_1h", "hour"]
-PAST = {"prev_rain_1h": "double", "prev_gap_s": "long", "max_rain_6h": "double", "pressure_change_3h": "int", "dry_s": "long"}
-FEATURES_SCHEMA = T.StructType([*[GOLD_SCHEMA[c] for c in KEPT], *[T.StructField(c, T._parse_datatype_string(t)) for c, t in PAST.items()], GOLD_SCHEMA["rain_label"], GOLD_SCHEMA["date"]])
+PAST = {"prev_rain_1h": T.DoubleType(), "prev_gap_s": T.LongType(), "max_rain_6h": T.DoubleType(), "pressure_change_3h": T.IntegerType(), "dry_s": T.LongType()}
+FEATURES_SCHEMA = T.StructType([*[GOLD_SCHEMA[c] for c in KEPT], *[T.StructField(c, t) for c, t in PAST.items()], GOLD_SCHEMA["rain_label"], GOLD_SCHEMA["date"]])
 
 
 def with_recent_past(observations: DataFrame) -> DataFrame:
