@@ -272,7 +272,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([w for f in found for w in f], pa.string())], names=["key", "word"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=9).compress
+        press = zstandard.ZstdCompressor(level=4).compress
         for b in batches:
             packed = [None if t is None else press(t) for t in b.column(2).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(packed, pa.binary())], names=["doc_id", "key", "packed"])
@@ -300,7 +300,7 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         return rows.select("doc_id", "text").mapInArrow(assemble, result)
     # As many rare words as the sample has for each text, WORDS_A_TASK of them in a task.
     rare = counted.filter("n = 1").count() * every
-    met = stored(rows.select("key", "text").mapInArrow(other_words, "key long, word string"), "other-words").filter("key is not null and word is not null").repartition(rare // WORDS_A_TASK + sc.defaultParallelism, "word")
+    met = stored(rows.select("key", "text").mapInArrow(other_words, "key long, word string"), "other-words", "zstd").filter("key is not null and word is not null").repartition(rare // WORDS_A_TASK + sc.defaultParallelism, "word")
     # Both sides of the join use both columns, so that Spark shuffles the table once for the two.
     distinct = met.groupBy("word").agg(F.min("key").alias("first_key"))
     encoded = encode_words(distinct.filter("first_key is not null"), pieces, table.longest, table.first_byte, rule)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obslake.session import run_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return the table read back from there.
 
     Later steps start from the files, so a lost executor repeats only its own unfinished tasks, and a
@@ -15,5 +15,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
