@@ -10,9 +10,11 @@ from a dictionary of phrases and the parse, without sorting the corpus itself:
    bytes: each string lies within exactly one, and no order beyond the phrase is needed to compare it.
 3. *Parse.* Phrases are counted by trigger. A trigger that occurs once (most of any clean text) ends its
    strings here. A phrase that occurs more than once is repeated whole.
-4. *Dictionary.* Phrases that share a trigger but differ are listed once each, and only their suffixes, cut to
-   ``length`` bytes, are compared with one another. Cut suffixes that are neighbours in suffix order with
-   ``length`` bytes in common are equal, so Spark groups them by digest where one machine would sort them.
+4. *Dictionary.* Phrases that share a trigger but differ are listed once each, with their bytes. Their suffixes are
+   sorted, and a string is repeated if a neighbour in suffix order has its first ``length`` bytes in common. Only
+   suffixes under one trigger can, so triggers are dealt over tasks. The few triggers with more than ``TOGETHER``
+   phrases would not fit one task: their strings are dealt by digest instead, with the same result.
+5. *Corpus order.* What the dictionary tells of a phrase holds wherever the parse has that phrase.
 
 Copies cost a row for each phrase, not for each pair or byte. A text has a row for every 100 bytes or so, each
 under another trigger, so a passage that very many documents share is spread over as many keys as it has
@@ -33,6 +35,7 @@ from pyspark.sql import types as T
 
 from obslake.llm.stored import stored
 
+TOGETHER = 4096  # phrases whose suffixes one task sorts at a time
 SEGMENT = 1 << 18  # bytes hashed at a time; positions within fit the low bits of a trigger
 LOW = np.uint64(20)
 _RNG = np.random.default_rng(2024)
@@ -118,26 +121,109 @@ def _same_text(left: str, right: str):
     return F.expr(f"{left}.doc_id <=> {right}.doc_id and {left}.text_hash <=> {right}.text_hash")
 
 
-def _variant_strings(rows: DataFrame, variants: DataFrame, length: int) -> DataFrame:
-    """Digest (``cut``) and ``trigger`` of every string of the variants, with its ``variant`` and ``offset`` there, both
-    null for strings already known to be repeated, which are listed for the others' sake."""
-    wanted = variants.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("variant", "start", "strings", "copied", "trigger")).alias("variants"))
-    joined = rows.alias("r").join(wanted.alias("w"), _same_text("r", "w")).select("r.text", "w.variants")
+def _dictionary(rows: DataFrame, variants: DataFrame, length: int) -> DataFrame:
+    """The variants with their bytes (``body``)."""
+    fields = ["start", "strings", "trigger", "copied", "crowded"]
+    wanted = variants.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(*fields)).alias("variants"))
+    joined = rows.alias("r").join(wanted.alias("w"), _same_text("r", "w")).select("r.doc_id", "r.text_hash", "r.text", "w.variants")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh3_64_intdigest
         for b in batches:
-            for text, listed in zip(b.column(0).cast(pa.binary()).to_pylist(), b.column(1).to_pylist()):
-                view = memoryview(text)
-                for v in listed:
-                    at, count = v["start"], v["strings"]
-                    cuts = np.fromiter((digest(view[i : i + length]) for i in range(at, at + count)), np.uint64, count)
-                    known = np.full(count, v["copied"])
-                    columns = [cuts.view(np.int64), np.full(count, v["trigger"], np.int64)]
-                    places = [np.full(count, v["variant"], np.int64), np.arange(count, dtype=np.int32)]
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *(pa.array(p, mask=known) for p in places)], names=["cut", "trigger", "variant", "offset"])
+            for i, listed in enumerate(b.column(3)):
+                text, own = memoryview(b.column(2)[i].as_buffer()), listed.values
+                spans = zip(own.field("start").to_pylist(), own.field("strings").to_pylist())
+                bodies = pa.array([bytes(text[at : at + n + length - 1]) for at, n in spans], pa.binary())
+                same = b.select([0, 1]).take(pa.array([i] * len(own)))
+                yield pa.RecordBatch.from_arrays([*same.columns, *(own.field(f) for f in fields), bodies], names=["doc_id", "text_hash", *fields, "body"])
 
-    return joined.mapInArrow(run, "cut long, trigger long, variant long, offset int")
+    kind = T.StructType([*joined.schema.fields[:2], *(variants.schema[f] for f in fields), T.StructField("body", T.BinaryType())])
+    return joined.mapInArrow(run, kind)
+
+
+def repeated_strings(bodies: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Strings of ``length`` bytes that two of the distinct phrases ``bodies`` have in common: phrase and offset.
+
+    Phrases are laid out as rows with their triggers in one column. Equal strings have equal triggers at equal places,
+    so they start in one column. From right to left, a stable sort by one more byte turns the suffix order of a
+    column into that of the next, and neighbours in it are compared.
+    """
+    block = length // 2
+    lead = length - block  # a trigger starts at most so far into its phrase
+    table = np.zeros((len(bodies), lead + length), np.uint8)
+    first = np.empty(len(bodies), np.int64)
+    for i, body in enumerate(bodies):
+        raw = np.frombuffer(body, np.uint8)
+        first[i] = lead - np.argmin(block_hashes(raw[:length], block) >> LOW)
+        table[i, first[i] : first[i] + len(raw)] = raw
+    after = first + np.fromiter(map(len, bodies), np.int64, len(bodies)) - (length - 1)
+    columns = np.ascontiguousarray(table.T)
+    order = np.arange(len(bodies))
+    rows, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for c in range(lead + length - 1, -1, -1):
+        order = order[np.argsort(columns[c][order], kind="stable")]
+        here = order[(first[order] <= c) & (c < after[order])]
+        if len(here) > 1:
+            strings = table[here, c : c + length]
+            same = (strings[1:] == strings[:-1]).all(axis=1)
+            found = here[np.r_[same, False] | np.r_[False, same]]
+            rows.append(found)
+            places.append(c - first[found])
+    return np.concatenate(rows), np.concatenate(places)
+
+
+def _by_suffix(dictionary: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``start`` and the ``offsets`` of repeated strings of each phrase that has any and is
+    not known to be repeated whole; triggers of at most TOGETHER phrases."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def out(part: pa.Table) -> pa.RecordBatch:
+            row, place = repeated_strings(part.column("body").to_pylist(), length)
+            fresh = ~part.column("copied").to_numpy()[row]
+            order = np.argsort(row[fresh], kind="stable")
+            row, place = row[fresh][order], place[fresh][order]
+            starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]]) if len(row) else np.empty(0, np.int64)
+            offsets = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(row)], pa.int32()), pa.array(place))
+            kept = part.select(["doc_id", "text_hash", "start"]).take(pa.array(row[starts])).combine_chunks()
+            return pa.RecordBatch.from_arrays([*(c.combine_chunks() for c in kept.columns), offsets], names=["doc_id", "text_hash", "start", "offsets"])
+
+        for b in batches:
+            held.append(b)
+            if sum(h.num_rows for h in held) < TOGETHER:
+                continue
+            part = pa.Table.from_batches(held)
+            trigger = part.column("trigger").to_numpy()
+            ends = np.flatnonzero(trigger[1:] != trigger[:-1]) + 1  # the last trigger may go on in the next batch
+            at = 0
+            while len(ends) and at < ends[-1]:
+                to = int(ends[max(np.searchsorted(ends, at + TOGETHER, "right") - 1, np.searchsorted(ends, at, "right"))])
+                yield out(part.slice(at, to - at))
+                at = to
+            held = part.slice(at).to_batches()
+        if held:
+            yield out(pa.Table.from_batches(held))
+
+    dealt = dictionary.select("doc_id", "text_hash", "start", "trigger", "copied", "body").repartition("trigger").sortWithinPartitions("trigger")
+    return dealt.mapInArrow(run, T.StructType([*dealt.schema.fields[:3], T.StructField("offsets", T.ArrayType(T.LongType()))]))
+
+
+def _by_digest(dictionary: DataFrame, length: int) -> DataFrame:
+    """As ``_by_suffix``, for triggers of any number of phrases: each string is a row, and equal ones meet."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i, body in enumerate(b.column(4).to_pylist()):
+                count = len(body) - length + 1
+                view = memoryview(body)
+                cuts = np.fromiter((xxhash.xxh3_64_intdigest(view[k : k + length]) for k in range(count)), np.uint64, count)
+                same = b.select([0, 1, 2, 3, 5]).take(pa.array([i] * count))
+                yield pa.RecordBatch.from_arrays([*same.columns, pa.array(cuts.view(np.int64)), pa.array(np.arange(count))], names=[*same.schema.names, "cut", "offset"])
+
+    listed = dictionary.select("doc_id", "text_hash", "start", "trigger", "body", "copied")
+    strings = listed.mapInArrow(run, T.StructType([f for f in listed.schema.fields if f.name != "body"]).add("cut", "long").add("offset", "long"))
+    met = Window.partitionBy("cut", "trigger")  # which equal strings have in common
+    return strings.withColumn("n", F.count(F.lit(1)).over(met)).filter("n > 1 and not copied").groupBy("doc_id", "text_hash", "start").agg(F.collect_list("offset").alias("offsets"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,21 +237,19 @@ def repeated_spans(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         F.lag("phrase").over(alike).alias("before"),
         F.lead("phrase").over(alike).alias("after"),
         (F.min("phrase").over(whole) != F.max("phrase").over(whole)).alias("varied"),
+        (F.count(F.lit(1)).over(whole) > TOGETHER).alias("crowded"),
     )
     same_before, same_after = F.col("before").eqNullSafe(F.col("phrase")), F.col("after").eqNullSafe(F.col("phrase"))
     found = stored(
-        seen.select("doc_id", "text_hash", "starts", "strings", "trigger", (same_before | same_after | (F.size("starts") > 1)).alias("copied"), (F.col("varied") & ~same_before).alias("listed"))
-        .filter("copied or listed")
-        .withColumn("variant", F.monotonically_increasing_id()),
+        seen.select(
+            "doc_id", "text_hash", "starts", "strings", "trigger", "crowded", (same_before | same_after | (F.size("starts") > 1)).alias("copied"), (F.col("varied") & ~same_before).alias("listed")
+        ).filter("copied or listed"),
         "repeated-phrases",
     )
     variants = found.filter("listed").withColumn("start", F.get("starts", F.lit(0)))
-    met = Window.partitionBy("cut", "trigger")  # which equal strings have in common
-    places = _variant_strings(rows, variants, length).withColumn("n", F.count(F.lit(1)).over(met)).filter("n > 1 and variant is not null")
-    single = places.groupBy(F.col("variant").alias("_variant")).agg(F.collect_list("offset").alias("offsets"))
-    parts = variants.join(single, F.col("variant") == F.col("_variant")).select(
-        "doc_id", "text_hash", F.transform("offsets", lambda o: F.struct((F.col("start") + o).alias("from"), (F.col("start") + o + length).alias("to"))).alias("spans")
-    )
+    dictionary = stored(_dictionary(rows, variants, length), "phrase-dictionary")
+    single = _by_suffix(dictionary.filter("not crowded"), length).unionByName(_by_digest(dictionary.filter("crowded"), length))
+    parts = single.select("doc_id", "text_hash", F.transform("offsets", lambda o: F.struct((F.col("start") + o).alias("from"), (F.col("start") + o + length).alias("to"))).alias("spans"))
     copied = found.filter("copied").select(
         "doc_id", "text_hash", F.transform("starts", lambda s: F.struct(s.alias("from"), (s + F.col("strings") + (length - 1)).alias("to"))).alias("spans")
     )

@@ -103,8 +103,9 @@ def plain_repeats(texts, length):
         yield len(b), sum(gone), runs, hashlib.sha256(bytes(c for c, g in zip(b, gone) if not g)).hexdigest()
 
 
-@pytest.mark.parametrize("length", [8, 21])
-def test_repeats_equal_brute_force(spark, length):
+@pytest.mark.parametrize("length, together", [(8, 4096), (21, 4096), (21, 6)])
+def test_repeats_equal_brute_force(spark, monkeypatch, length, together):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
     rng = random.Random(length)
     shared = ["".join(rng.choice("abcdé \n") for _ in range(60)) for _ in range(4)]
     texts = [None, "", "short", "ab" * 40, "aaaa" * 30, shared[0], shared[0]]
@@ -115,6 +116,19 @@ def test_repeats_equal_brute_force(spark, length):
     assert [tuple(r)[1:] for r in found] == list(plain_repeats(texts, length))
 
 
+def test_common_strings_of_phrases_with_zero_bytes():
+    rng = random.Random(6)
+    core = bytes(rng.choices(b"\0ab", k=30))
+    bodies = []
+    for _ in range(300):
+        text = bytes(rng.choices(b"\0a", k=12)) + core + bytes(rng.choices(b"\0a", k=12))
+        bodies += [text[s : s + n + 39] for s, n, *_ in repeats.phrases(text, 40)]
+    bodies = sorted(set(bodies))
+    seen = Counter(b[i : i + 40] for b in bodies for i in range(len(b) - 39))
+    row, place = repeats.repeated_strings(bodies, 40)
+    assert sorted(zip(row.tolist(), place.tolist())) == [(k, i) for k, b in enumerate(bodies) for i in range(len(b) - 39) if seen[b[i : i + 40]] > 1]
+
+
 def test_phrases_do_not_depend_on_the_segment(monkeypatch):
     text = bytes(np.random.default_rng(1).integers(97, 100, 5000, np.uint8))
     strings = lambda: sorted((s + i, k) for s, n, k, _ in repeats.phrases(text, 40) for i in range(n))
