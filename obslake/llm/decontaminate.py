@@ -2,21 +2,29 @@
 
 All test items, normalised to words, go into one automaton; it is at most twice as large as the items. A
 document is streamed through it word by word, and the state tells how long a run of words ending here occurs
-in some item. A run of ``window`` words (or a whole item that is shorter) is a hit. No shuffle and no join:
-the automaton is sent to the tasks. Its size is bounded: items beyond ``MAX_WORDS`` words in all are dealt
-over several automata, and each document is streamed through each of them.
+in some item. A run of ``window`` words (or a whole item that is shorter) is a hit.
+
+Automata are built in tasks, each of at most ``MAX_WORDS`` words, and sent to all tasks one at a time. With one
+automaton, which holds most benchmarks, documents need no shuffle and no join. With more, the few documents that an
+earlier automaton hits are written down with their runs, and the pass of the last one merges them.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_WORDS = 2_000_000
+from obslake.llm.stored import stored
+
+MAX_WORDS = 500_000
+WORD_SIZE = 6  # bytes of a usual word with its space, to choose the number of tasks that build automata
 # A-Z become a-z, 0-9, a-z and bytes of non-ASCII characters stay, everything else separates words.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -128,18 +136,53 @@ class ItemAutomaton:
         return runs, items
 
 
-def automata(spark_items: DataFrame, id_col: str, text_col: str, window: int, max_words: int = MAX_WORDS) -> Iterator[ItemAutomaton]:
-    """Automata over all items, each of at most ``max_words`` words (or one item)."""
-    held, size = [], 0
-    for item, text in spark_items.select(id_col, text_col).toLocalIterator():
-        words = words_of(text.encode() if text else None)
-        if held and size + len(words) > max_words:
-            yield ItemAutomaton(held, window)
-            held, size = [], 0
-        if words:
-            held.append((item, words))
-            size += len(words)
-    yield ItemAutomaton(held, window)
+class Packed:
+    """A pickled object that is sent as it is and unpacked where it is received."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def __reduce__(self):
+        return pickle.loads, (self.data,)
+
+
+def automata(items: DataFrame, window: int, max_words: int = MAX_WORDS) -> DataFrame:
+    """Stored table of pickled automata (``part``, ``automaton``) over all rows (id, text) of ``items``, each of at
+    most ``max_words`` words or one item."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        out = lambda: pa.RecordBatch.from_arrays([pa.array([pickle.dumps(ItemAutomaton(held, window))], pa.binary())], names=["automaton"])
+        for b in batches:
+            for item, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                words = words_of(text.encode())
+                if held and size + len(words) > max_words:
+                    yield out()
+                    held, size = [], 0
+                if words:
+                    held.append((item, words))
+                    size += len(words)
+        if held:
+            yield out()
+
+    size = items.agg(F.sum(F.octet_length(items.columns[1]))).first()[0] or 0
+    built = items.repartition(1 + size // (WORD_SIZE * max_words)).mapInArrow(run, "automaton binary")
+    return stored(built.select(F.monotonically_increasing_id().alias("part"), "automaton"), "item-automata")
+
+
+def _hits(rows: DataFrame, sent: Broadcast) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``runs`` and ``items`` of the texts that the automaton hits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = [sent.value.hits(words_of(t.encode() if t else None)) for t in b.column(2).to_pylist()]
+            hit = [i for i, (runs, _) in enumerate(found) if runs]
+            own = b.select([0, 1]).take(pa.array(hit, pa.int64()))
+            runs = pa.array([found[i][0] for i in hit], pa.list_(pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays([*own.columns, runs, pa.array([[str(x) for x in found[i][1]] for i in hit], pa.list_(pa.string()))], names=["doc_id", "text_hash", "runs", "items"])
+
+    listed = rows.select("doc_id", "text_hash", "text")
+    return listed.mapInArrow(run, T.StructType(listed.schema.fields[:2]).add("runs", T.ArrayType(T.ArrayType(T.LongType()))).add("items", T.ArrayType(T.StringType())))
 
 
 def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -192,26 +235,38 @@ def match_items(
     and once per item id. Columns named in ``carried`` come along in a struct ``carried``; others are not read.
     """
     sc = docs.sparkSession.sparkContext
-    usable = items.filter(F.col(item_id_col).isNotNull() & F.col(item_text_col).isNotNull())
-    sent = [sc.broadcast(a) for a in automata(usable, item_id_col, item_text_col, window, max_words)]
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"), F.struct(*(carried or [F.lit(0).alias("_")])).alias("carried"))
+    table = automata(items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("item_text")).dropna(), window, max_words)
+    parts = [r.part for r in table.select("part").collect()]
+    send = lambda part: sc.broadcast(Packed(bytes(table.filter(F.col("part") == part).first().automaton)))
+    before = []
+    for part in parts[:-1]:
+        sent = send(part)
+        before.append(stored(_hits(rows, sent), "item-hits"))
+        sent.destroy()
+    last = send(parts[-1]) if parts else sc.broadcast(ItemAutomaton([], window))
+    if before:
+        known = reduce(DataFrame.unionByName, before).groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("runs")).alias("runs"), F.flatten(F.collect_list("items")).alias("items"))
+        rows = rows.alias("d").join(known.alias("k"), F.expr("d.doc_id <=> k.doc_id and d.text_hash = k.text_hash"), "left").select("d.doc_id", "text", "carried", "runs", "items")
+    else:
+        rows = rows.select("doc_id", "text", "carried", F.lit(None).cast("array<array<bigint>>").alias("runs"), F.lit(None).cast("array<string>").alias("items"))
     names = ["doc_id", "n_words", "n_hit", "item_ids", "clean_text", "dropped", "carried"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = []
-            for text in b.column(1).to_pylist():
+            out = []
+            for text, known_runs, known_items in zip(*(b.column(i).to_pylist() for i in (1, 3, 4))):
                 words = words_of(text.encode() if text else None)
-                found = [a.value.hits(words) for a in sent]
-                runs = merged([r for rs, _ in found for r in rs])
-                ids = sorted({str(i) for _, its in found for i in its})
+                runs, found = last.value.hits(words)
+                runs = merged(runs + [tuple(r) for r in known_runs or ()])
+                ids = sorted({*map(str, found), *(known_items or ())})
                 hit = sum(e - s for s, e in runs)
-                rows.append((len(words), hit, ids, (without_runs(text, runs) if runs else text) if with_text else None, hit > max_coverage * len(words)))
-            n, h, i, c, d = zip(*rows) if rows else ((), (), (), (), ())
+                out.append((len(words), hit, ids, (without_runs(text, runs) if runs else text) if with_text else None, hit > max_coverage * len(words)))
+            n, h, i, c, d = zip(*out) if out else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(n, pa.int64()), pa.array(h, pa.int64()), pa.array(i, pa.list_(pa.string())), pa.array(c, pa.string()), pa.array(d, pa.bool_()), b.column(2)], names=names
             )
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.struct(*(carried or [F.lit(0).alias("_")])).alias("carried"))
     own = T.StructType([rows.schema["doc_id"]]).add("n_words", "long").add("n_hit", "long").add("item_ids", T.ArrayType(T.StringType())).add("clean_text", "string").add("dropped", "boolean")
     result = rows.mapInArrow(run, own.add(rows.schema["carried"]))
     return result if carried else result.drop("carried")

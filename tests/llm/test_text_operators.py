@@ -177,6 +177,23 @@ def test_benchmark_spans_are_cut(spark, max_words):
     assert (found[5].n_hit, found[5].clean_text, found[5].dropped) == (0, "nothing here is known at all", False)
 
 
+@pytest.mark.parametrize("max_words", [12, 10_000])
+def test_hits_equal_brute_force_with_any_number_of_automata(spark, max_words):
+    rng = random.Random(8)
+    some = lambda most: " ".join(rng.choices("abcd", k=rng.randint(0, most)))
+    items, texts = [(k, some(9)) for k in range(12)], [None, "", "a", *(some(40) for _ in range(40))]
+    rows = [*enumerate(texts), (None, "a b c d a b"), (5, texts[5]), (5, "d c b a d c")]
+    found = decontaminate.match_items(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string"), window=4, max_words=max_words, with_text=False)
+    split = [(k, t.encode().split()) for k, t in items]
+    expected = []
+    for doc, text in rows:
+        words = (text or "").encode().split()
+        hit, ids = plain_hits(split, words, 4)
+        expected.append((doc, len(words), len(hit), sorted(map(str, ids))))
+    order = lambda r: (r[0] is None, r[0] or 0, r[1:])
+    assert sorted(((r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in found.collect()), key=order) == sorted(expected, key=order)
+
+
 # --- learned scores, on text made up for the tests: an insult is the word 'grunk'
 
 
