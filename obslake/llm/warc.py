@@ -30,14 +30,17 @@ def base32_sha1(digest: bytes) -> str:
 
 
 def with_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", least_bytes: int = 0) -> DataFrame:
-    """``page_id``, ``url``, ``payload`` (UTF-8 bytes, null as empty) and ``refers_to``: the smallest id with an
-    equal payload, or null for that record itself and for payloads under ``least_bytes``."""
+    """``page_id``, ``url``, ``payload`` (UTF-8 bytes, null as empty), its ``sha1`` in hex and ``refers_to``: the
+    smallest id with an equal payload, or null for that record itself and for payloads under ``least_bytes``.
+
+    Rows that repeat an id with its payload refer to nothing, as each is that record itself. Null ids never serve as the smallest while
+    another is there; null urls stay null. Other columns are not read."""
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.encode(payload_col, "UTF-8"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
     large = F.octet_length("payload") >= least_bytes
     first = stored(rows.filter(large).groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col("sha1").alias("_sha1"), "first_id"), "equal-payloads")
     met = rows.join(first, F.col("sha1") == F.col("_sha1"), "left")
-    return met.select("page_id", "url", "payload", F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("refers_to"))
+    return met.select("page_id", "url", "payload", "sha1", F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("refers_to"))
 
 
 def _record(kind: str, headers: list[tuple[str, object]], block: bytes) -> bytes:
@@ -45,37 +48,41 @@ def _record(kind: str, headers: list[tuple[str, object]], block: bytes) -> bytes
     return b"WARC/1.1\r\n" + "\r\n".join(lines).encode() + END + block
 
 
-def records(page_id, url: str | None, payload: bytes, refers_to, date: str, segment: int = SEGMENT) -> Iterator[bytes]:
-    """The records of one page, without the blank lines that end each."""
+def record(page_id, url: str | None, refers_to, sha1: str, size: int, number: int, part: bytes, date: str, segment: int = SEGMENT) -> bytes:
+    """The record of segment ``number`` (from 0) of a page's payload, which has ``size`` bytes and the digest ``sha1``,
+    without the blank lines that end it."""
     name = f"<urn:page:{'' if page_id is None else page_id}>"
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    if number:
+        own = [("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}:{number + 1}>"), ("WARC-Date", date), ("WARC-Segment-Origin-ID", name), ("WARC-Segment-Number", number + 1)]
+        if (number + 1) * segment >= size:
+            own.append(("WARC-Segment-Total-Length", len(http) + size))
+        return _record("continuation", own, part)
     about = [("WARC-Record-ID", name), ("WARC-Date", date), ("WARC-Target-URI", quote(url or "about:blank", safe="/:?#[]@!$&'()*+,;=%~"))]
-    about += [("Content-Type", "application/http;msgtype=response"), ("WARC-Payload-Digest", "sha1:" + base32_sha1(hashlib.sha1(payload).digest()))]
+    about += [("Content-Type", "application/http;msgtype=response"), ("WARC-Payload-Digest", "sha1:" + base32_sha1(bytes.fromhex(sha1)))]
     if refers_to is not None:
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        yield _record("revisit", [*about, ("WARC-Profile", profile), ("WARC-Refers-To", f"<urn:page:{refers_to}>")], http)
-        return
-    parts = range(segment, len(payload), segment)
-    yield _record("response", about + [("WARC-Segment-Number", 1)] * bool(parts), http + payload[:segment])
-    for number, at in enumerate(parts, 2):
-        own = [("WARC-Record-ID", f"<urn:page:{page_id}:{number}>"), ("WARC-Date", date), ("WARC-Segment-Origin-ID", name), ("WARC-Segment-Number", number)]
-        if at + segment >= len(payload):
-            own.append(("WARC-Segment-Total-Length", len(http) + len(payload)))
-        yield _record("continuation", own, payload[at : at + segment])
+        return _record("revisit", [*about, ("WARC-Profile", profile), ("WARC-Refers-To", f"<urn:page:{refers_to}>")], http)
+    return _record("response", about + [("WARC-Segment-Number", 1)] * (size > segment), http + part)
 
 
 def write_archives(pages: DataFrame, path: str, segment: int = SEGMENT) -> None:
-    """Write rows of ``with_revisits`` as gzipped archives, one file per task, under the new folder ``path``."""
+    """Write rows of ``with_revisits`` as gzipped archives, one file per task, under the new folder ``path``.
+
+    Spark cuts payloads into segments, so a record is written from one segment and the digest that is known already."""
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for row in zip(*(b.column(i) for i in range(4))):
-                for record in records(*(v.as_py() for v in row), date, segment):
-                    yield pa.RecordBatch.from_arrays([pa.array([record], pa.binary())], names=["value"])
-
-    lines = pages.select("page_id", "url", "payload", "refers_to").mapInArrow(run, "value binary")
-    lines.select(F.col("value").cast("string")).write.option("lineSep", END.decode()).option("compression", "gzip").text(path)
+            for row in zip(*b.columns):
+                yield pa.RecordBatch.from_arrays([pa.array([record(*(v.as_py() for v in row), date, segment)], pa.binary())], names=["value"])
+
+    size = F.octet_length("payload")
+    written = F.when(F.col("refers_to").isNull(), size).otherwise(0)  # a revisit has no payload of its own
+    last = F.greatest(F.ceil(written / segment).cast("int") - 1, F.lit(0))
+    numbered = pages.select("page_id", "url", "refers_to", "sha1", size.alias("size"), "payload", F.explode(F.sequence(F.lit(0), last)).alias("number"))
+    parts = numbered.select("page_id", "url", "refers_to", "sha1", "size", "number", F.when(F.col("refers_to").isNull(), F.substring("payload", F.col("number") * segment + 1, F.lit(segment))).alias("part"))
+    parts.mapInArrow(run, "value binary").select(F.col("value").cast("string")).write.option("lineSep", END.decode()).option("compression", "gzip").text(path)
 
 
 @dataclass
