@@ -8,12 +8,17 @@ pivot distance tables: the Hamming distances to a fixed set of reference fingerp
 inequality the distances of a close pair differ by at most ``max_bits`` in every coordinate, so a pair with
 a larger difference is discarded; the survivors are verified bit by bit. Each key's links are reduced to
 a spanning forest before they leave the task: as many rows as fingerprints, not as pairs.
+
+A key that more than ``TOGETHER`` fingerprints share is not compared in one task. Its fingerprints pass on to keys of
+more and smaller blocks, of which close pairs must share more bits. The last keys leave so few bits open that the
+number of distinct fingerprints under one of them is bounded.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -28,6 +33,8 @@ from obslake.llm.stored import stored
 
 SEED = 42
 CHUNK = 1 << 16
+TOGETHER = 1 << 15  # fingerprints of one key that a task compares
+FINER = (0, 3, 7)  # blocks added for the fingerprints of crowded keys
 
 
 def simhash(text: bytes, shingle: int = 3) -> int:
@@ -104,53 +111,79 @@ def spanning_links(prints: np.ndarray, table: np.ndarray, max_bits: int) -> tupl
     return np.concatenate(left), np.concatenate(right)
 
 
-def close_links(distinct: DataFrame, max_bits: int = 3, blocks: int = 5, pivot_count: int = 16) -> DataFrame:
-    """Links ``a``, ``b`` between distinct longs in column ``fingerprint`` that connect every two within
-    ``max_bits`` bits, directly or through others."""
+def _links(distinct: DataFrame, max_bits: int, blocks: int, pivot_count: int, most: int | None) -> DataFrame:
+    """Links ``a``, ``b`` between fingerprints that share a key; ``b`` is null where over ``most`` share the key of ``a``,
+    which are not compared."""
     masks = block_masks(blocks, blocks - max_bits)
     keys = F.array(*[F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m))) for k, m in enumerate(masks)])
     keyed = distinct.select(F.explode(keys).alias("key"), "fingerprint")
     reference = pivots(pivot_count)
+    nothing = [np.empty(0, np.int64)]
+
+    def out(a: list[np.ndarray], b: list[np.ndarray], crowd: list[np.ndarray]) -> pa.RecordBatch:
+        left, right, rest = (np.concatenate(nothing + x) for x in (a, b, crowd))
+        return pa.RecordBatch.from_arrays([pa.array(np.r_[left, rest]), pa.array(np.r_[right, rest], mask=np.arange(len(left) + len(rest)) >= len(left))], names=["a", "b"])
 
-    def link(key: np.ndarray, value: np.ndarray) -> tuple[list, list]:
+    def link(key: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
         prints = value.view(np.uint64)
         starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         sizes = np.diff(np.r_[starts, len(key)])
-        a, b = [], []
+        a, b, crowd = [], [], []
         for s, n in zip(starts[sizes > 1], sizes[sizes > 1]):
+            if most and n > most:
+                crowd.append(value[s : s + n])
+                continue
             group = prints[s : s + n]
             table = np.bitwise_count(group[:, None] ^ reference[None, :]).astype(np.int16)
             i, j = spanning_links(group, table, max_bits)
             a.append(value[s + i])
             b.append(value[s + j])
-        return a, b
+        return out(a, b, crowd)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []  # rows of the last key, which may go on in the next batch
-
-        def out(key, value):
-            a, b = link(key, value)
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a) if a else np.empty(0, np.int64)), pa.array(np.concatenate(b) if b else np.empty(0, np.int64))], names=["a", "b"])
-
+        crowded = None  # the last key, once its rows pass on as they come
         for batch in batches:
-            if not batch.num_rows:
-                continue
             key, value = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            if crowded is not None:
+                rest = int(np.searchsorted(key, crowded, "right"))
+                yield out([], [], [value[:rest]])
+                key, value = key[rest:], value[rest:]
+            if not len(key):
+                continue
+            crowded = None
             if held and held[0][0][0] == key[-1]:
                 held.append((key, value))
+                if most and sum(len(k) for k, _ in held) > most:
+                    yield out([], [], [v for _, v in held])
+                    held, crowded = [], key[-1]
                 continue
             cut = int(np.searchsorted(key, key[-1]))
             whole = [*held, (key[:cut], value[:cut])]
             held = [(key[cut:], value[cut:])]
             key, value = np.concatenate([k for k, _ in whole]), np.concatenate([v for _, v in whole])
             if len(key):
-                yield out(key, value)
+                yield link(key, value)
         if held:
-            yield out(np.concatenate([k for k, _ in held]), np.concatenate([v for _, v in held]))
+            yield link(np.concatenate([k for k, _ in held]), np.concatenate([v for _, v in held]))
 
     return keyed.repartition("key").sortWithinPartitions("key", "fingerprint").mapInArrow(run, "a long, b long").distinct()
 
 
+def close_links(distinct: DataFrame, max_bits: int = 3, blocks: int = 5, pivot_count: int = 16, together: int = TOGETHER) -> DataFrame:
+    """Links ``a``, ``b`` between distinct longs in column ``fingerprint`` that connect every two within
+    ``max_bits`` bits, directly or through others. Keys of more than ``together`` fingerprints are split."""
+    found = []
+    for more in FINER:
+        links = stored(_links(distinct, max_bits, blocks + more, pivot_count, None if more == FINER[-1] else together), "fingerprint-links")
+        found.append(links.filter("b is not null"))
+        crowd = links.filter("b is null")
+        if crowd.isEmpty():
+            break
+        distinct = crowd.select(F.col("a").alias("fingerprint")).distinct()
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` and ``text_hash``.
 

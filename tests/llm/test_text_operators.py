@@ -69,6 +69,22 @@ def test_close_fingerprints_are_connected_at_every_distance(spark):
     assert components(signed, [(r.a, r.b) for r in links]) == components(signed, near)
 
 
+@pytest.mark.parametrize("batch", [7, 10_000])
+def test_crowded_fingerprint_keys_lose_no_link(spark, batch):
+    rng = random.Random(7)
+    prints = {rng.getrandbits(62) for _ in range(40)} | {0x1234_5678_0000_0000 | rng.getrandbits(14) << rng.choice([0, 9, 18]) for _ in range(250)}
+    near = [(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, batch)
+    try:
+        links = simhash.close_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), together=20).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert all((r.a ^ r.b).bit_count() <= 3 for r in links)
+    assert components(prints, [(r.a, r.b) for r in links]) == components(prints, near)
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d"), (2, "a b c d"), (3, "something else entirely"), (3, "something else entirely"), (None, "a b c d")]
     docs = frame(spark, rows)
