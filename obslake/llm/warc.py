@@ -33,8 +33,8 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     """``page_id``, ``url``, ``payload`` (UTF-8 bytes, null as empty), its ``sha1`` in hex and ``refers_to``: the
     smallest id with an equal payload, or null for that record itself and for payloads under ``least_bytes``.
 
-    Rows that repeat an id with its payload refer to nothing, as each is that record itself. Null ids never serve as the smallest while
-    another is there; null urls stay null. Other columns are not read."""
+    Rows that repeat an id with its payload refer to nothing, as each is that record itself. A null id is never
+    referred to; null urls stay null. Other columns are not read."""
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.encode(payload_col, "UTF-8"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
     large = F.octet_length("payload") >= least_bytes
