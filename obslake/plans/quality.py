@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obslake.functions.columns import epoch_seconds, utc_date
@@ -17,23 +19,42 @@ from obslake.sources.tables import read_payloads, stored_once
 
 READINGS = ("temp", "pressure", "humidity", "wind_speed")
 AROUND_S = 3 * 86400
-TASK_S = 6 * 86400  # a place's series is split into stretches of this length
+TASK_S = 18 * 86400  # a place's series is split into stretches of this length
 NORMAL = 1.4826  # makes the median distance of normally distributed values their standard deviation
 
 
-def _median(ordered: Column) -> Column:
-    """Median of a sorted array without nulls; the mean of the middle two for an even number."""
-    n = F.size(ordered)
-    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+MAX_CELLS = 4_000_000  # values that a task compares at once
 
 
-def _surroundings(values: Column) -> Column:
-    """Number, median and spread of an array's values. The one-element arrays hold what is used several times."""
-    measured = F.transform(
-        F.array(F.sort_array(values)),
-        lambda v: F.get(F.transform(F.array(_median(v)), lambda m: F.struct(F.size(v).alias("n"), m.alias("usual"), (NORMAL * _median(F.sort_array(F.transform(v, lambda x: F.abs(x - m))))).alias("spread"))), F.lit(0)),
-    )
-    return F.get(measured, F.lit(0))
+def _medians(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Median of the first ``counts`` sorted values of each row; the mean of the middle two for an even number."""
+    values.sort(axis=1)
+    at = np.arange(len(values))
+    return (values[at, (counts - 1) // 2] + values[at, counts // 2]) / 2
+
+
+def _far_off(factor: float, least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's work: of readings with the values around them (``near``, last column), those that are faulty."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            widths = pc.list_value_length(batch.column("near")).to_numpy(zero_copy_only=False)
+            step = max(1, MAX_CELLS // int(widths.max(initial=1)))
+            while start < len(batch):
+                part = batch.slice(start, step)
+                value, counts = part.column("value").to_numpy(), widths[start : start + step]
+                filled = np.arange(counts.max()) < counts[:, None]
+                near = np.full(filled.shape, np.inf)
+                near[filled] = part.column("near").flatten().to_numpy()
+                usual = _medians(near, counts)
+                spread = NORMAL * _medians(np.abs(near - usual[:, None]), counts)
+                faulty = pa.array((counts >= least) & (spread > 0) & (np.abs(value - usual) > factor * spread))
+                found = [*part.columns[:-1], pa.array(usual), pa.array(spread)]
+                yield pa.RecordBatch.from_arrays([c.filter(faulty) for c in found], names=[*part.schema.names[:-1], "usual", "spread"])
+                start += step
+
+    return judge
 
 
 def faulty_readings(silver: DataFrame, factor: float = 3.5, least: int = 10) -> DataFrame:
@@ -44,14 +65,17 @@ def faulty_readings(silver: DataFrame, factor: float = 3.5, least: int = 10) ->
     out. A reading with fewer than ``least`` around it, or a spread of 0, is not judged. Each place's series is split
     by time, with three days copied on either side, so that no place is one task.
     """
-    reading = lambda c: F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
-    rows = silver.select("place_id", "timestamp", epoch_seconds("timestamp").alias("t"), F.explode(F.array(*map(reading, READINGS))).alias("r")).select("place_id", "timestamp", "t", "r.*")
-    rows = rows.filter("not isnan(value) and abs(value) < double('Infinity')").withColumn("own", F.floor(F.col("t") / TASK_S))
+    sound = lambda c: F.when(~F.isnan(c) & (F.abs(c) < float("inf")), F.col(c))
+    rows = silver.select("place_id", "timestamp", epoch_seconds("timestamp").alias("t"), *(F.col(c).cast("double").alias(c) for c in READINGS))
+    rows = rows.withColumns({c: sound(c) for c in READINGS}).withColumn("own", F.floor(F.col("t") / TASK_S))
     spread_out = rows.withColumn("stretch", F.explode(F.sequence(F.floor((F.col("t") - AROUND_S) / TASK_S), F.floor((F.col("t") + AROUND_S) / TASK_S))))
-    near = Window.partitionBy("place_id", "measure", "stretch").orderBy("t").rangeBetween(-AROUND_S, AROUND_S)
-    judged = spread_out.withColumn("near", F.collect_list("value").over(near)).filter("stretch = own").withColumn("s", _surroundings(F.col("near")))
-    faulty = judged.filter((F.col("s.n") >= least) & (F.col("s.spread") > 0) & (F.abs(F.col("value") - F.col("s.usual")) > factor * F.col("s.spread")))
-    return faulty.select("place_id", "timestamp", "measure", "value", "s.usual", "s.spread")
+    # All measures share one window; collect_list leaves out nulls.
+    near = Window.partitionBy("place_id", "stretch").orderBy("t").rangeBetween(-AROUND_S, AROUND_S)
+    reading = lambda c: F.struct(F.lit(c).alias("measure"), F.col(c).alias("value"), F.col(f"near_{c}").alias("near"))
+    judged = spread_out.withColumns({f"near_{c}": F.collect_list(c).over(near) for c in READINGS}).filter("stretch = own")
+    judged = judged.select("place_id", "timestamp", F.explode(F.array(*map(reading, READINGS))).alias("r")).select("place_id", "timestamp", "r.*")
+    columns = "place_id long, timestamp timestamp, measure string, value double, usual double, spread double"
+    return judged.filter("value is not null").mapInArrow(_far_off(factor, least), columns)
 
 
 class Fields(list):

@@ -4,13 +4,16 @@ import datetime as dt
 import json
 import math
 import random
+import statistics
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from obslake.operators.changes import apply_changes, table_changes
 from obslake.operators.nearest import near_places, nearest_places
+from obslake.plans import quality
 from obslake.plans.areas import rain_areas_report
 from obslake.plans.features import with_neighbour_rain, with_recent_past
 from obslake.plans.quality import faulty_readings, json_fields, payload_drift_report
@@ -114,3 +117,19 @@ def test_fields_appear_change_type_and_vanish(spark):
     assert got[4] == {("a", "decimal", 1, 1.0, "appeared"), ("a", "integer", 0, 0.0, "vanished"), ("b", "integer", 0, 0.0, "vanished")}
     assert got[5] == {("a", "integer", 1, 1.0, "appeared"), ("b", "integer", 1, 1.0, "appeared"), ("a", "decimal", 0, 0.0, "vanished")}
     assert set(got) == {1, 4, 5}
+
+
+def test_readings_are_judged_alike_however_many_at_once(monkeypatch):
+    rng = random.Random(5)
+    near = [[rng.gauss(280, 2) for _ in range(rng.randint(1, 30))] for _ in range(200)]
+    batch = pa.RecordBatch.from_pydict({"n": list(range(200)), "value": [v[0] + 20 * (n % 7 == 0) for n, v in enumerate(near)], "near": near})
+    want = []
+    for n, value, values in zip(*batch.to_pydict().values()):
+        usual = statistics.median(values)
+        spread = 1.4826 * statistics.median(abs(v - usual) for v in values)
+        if len(values) >= 10 and abs(value - usual) > 3.5 * spread > 0:
+            want.append((n, value, usual, spread))
+    for cells in (40, 4_000_000):
+        monkeypatch.setattr(quality, "MAX_CELLS", cells)
+        assert [tuple(r.values()) for b in quality._far_off(3.5, 10)(iter([batch])) for r in b.to_pylist()] == want
+    assert len(want) > 10
