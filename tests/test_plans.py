@@ -125,3 +125,15 @@ def test_a_date_that_loses_its_only_row_is_emptied(spark, tmp_path):
     rebuild_silver_dates(_landings(spark, old + new), path, date, date + dt.timedelta(days=1))
     assert sorted(r.place_id for r in read_silver(spark, path).collect()) == [1, 2]
     assert read_silver(spark, path).filter(F.col("date") == date).count() == 0
+
+
+def test_only_batches_that_meet_earlier_landings_stage_a_comparison(spark, tmp_path):
+    from obslake.plans.incremental import stage_batch
+
+    root, day = str(tmp_path / "inc"), 86400
+    apply_batch(spark, _landings(spark, [(1, 1, 0, payload(1, BASE))]), root)
+    store = IncrementalStore(spark, root)
+    for name, at, compared in (("new-day", day, False), ("same-day", 3600, True)):
+        stage_batch(store, _landings(spark, [(2, 1, at, payload(1, BASE + at))]), name)
+        assert os.path.exists(store.staging(name, "changes")) == compared
+        assert [(r.record_id, r.change) for r in store.read_changes(name).collect()] == [(2, "add")]
