@@ -137,3 +137,21 @@ def test_only_batches_that_meet_earlier_landings_stage_a_comparison(spark, tmp_p
         stage_batch(store, _landings(spark, [(2, 1, at, payload(1, BASE + at))]), name)
         assert os.path.exists(store.staging(name, "changes")) == compared
         assert [(r.record_id, r.change) for r in store.read_changes(name).collect()] == [(2, "add")]
+
+
+def test_labels_of_a_batch_take_other_dates_from_their_first_rows(spark, tmp_path):
+    root, day = str(tmp_path / "inc"), 86400
+    batches = [[(1, 1, 0, payload(1, BASE)), (2, 1, 3600, payload(1, BASE + 3600))], [(3, 1, 3 * day, payload(1, BASE + 3 * day, 0.9))], [(4, 1, day, payload(1, BASE + day, 0.2))]]
+    known = []
+    for rows in batches:
+        known += rows
+        apply_batch(spark, _landings(spark, rows), root)
+        _stored_equals_full_build(spark, root, _landings(spark, known))
+    store = IncrementalStore(spark, root)
+    assert sorted(r.rain_1h for r in store.read_heads().collect()) == [0.0, 0.2, 0.9]
+    # Silver of dates that a batch doesn't touch isn't read: an unreadable file there, made up for the test, stops nothing.
+    date = dt.datetime.fromtimestamp(BASE + 3 * day, dt.timezone.utc).date()
+    with open(os.path.join(root, "silver", f"date={date}", "broken.parquet"), "w") as f:
+        f.write("not a table")
+    assert apply_batch(spark, _landings(spark, [(5, 1, day + 7200, payload(1, BASE + day + 7200, 0.3))]), root)
+    assert [r.rain_next_hour for r in store.read_gold().orderBy("timestamp").collect()] == [0.0, 0.2, 0.3, 0.9, None]
